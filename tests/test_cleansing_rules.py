@@ -103,3 +103,17 @@ def test_gender_precedence(spark):
     df = spark.createDataFrame([("Male", "Female"), ("Unknown", "Female"), ("Unknown", None)],
                                "a string, b string")
     assert [r[0] for r in df.select(prefer_source("a", "b")).collect()] == ["Male", "Female", "Unknown"]
+
+
+def test_int_dates_match_a_format_parse_by_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    values = list(range(19991125, 20010310)) + [rng.randint(-99_999_999, 999_999_999) for _ in range(50_000)]
+    values += [0, None, 10_000_101, 99_991_231, 99_999_999, 10_000_000, -1_000_000, -9_999_999,
+               20_240_229, 20_230_229, 21_000_229, 20_000_229]
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    d = F.col("d")
+    by_format = F.when(d.isNotNull() & (d != 0) & (F.length(d.cast("string")) == 8),
+                       F.try_to_date(d.cast("string"), "yyyyMMdd"))
+    assert df.filter(~F.equal_null(parse_int_date("d", "null"), by_format)).count() == 0
