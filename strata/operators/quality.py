@@ -95,6 +95,19 @@ def check_references(df: DataFrame, key: Column | str, parent: DataFrame, parent
     return not_in(df, key, parent, parent_key)
 
 
+def check_key_coverage(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+                       left_side: str = "left", right_side: str = "right") -> DataFrame:
+    """Keys of either side that the other side lacks, as ``(side, key)`` rows.
+
+    Each direction is a ``NOT IN`` test with SQL's NULL rules (see ``not_in``).
+    """
+    unused = not_in(left, left_key, right, right_key).select(
+        F.lit(left_side).alias("side"), F.col(left_key).cast("string").alias("key"))
+    unknown = not_in(right, right_key, left, left_key).select(
+        F.lit(right_side).alias("side"), F.col(right_key).cast("string").alias("key"))
+    return unused.unionByName(unknown)
+
+
 def check_join_fanout(joined: DataFrame, key: Column, name: str, count_name: str = "row_count") -> DataFrame:
     """Keys that occur more than once after enrichment; a single NULL is not reported."""
     return count_by(joined, [key.alias(name)], count_name).filter(F.col(count_name) > 1)

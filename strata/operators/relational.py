@@ -22,10 +22,6 @@ _JOIN_KEY = "__strata_join_key"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def _as_col(df: DataFrame, c: Column | str) -> Column:
-    return df[c] if isinstance(c, str) else c
-
-
 def key_expr(df: DataFrame, c: Column | str) -> Column:
     """The comparison form of a key column of ``df``: ``match_key`` for strings."""
     if isinstance(c, str):
@@ -41,6 +37,19 @@ def project(df: DataFrame, renames: Mapping[str, str] | Sequence[tuple[str, str]
     return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
 
 
+def split_key(df: DataFrame, c: str, parts: Mapping[str, Column]) -> DataFrame:
+    """Replace key column ``c`` by named parts computed from it, e.g.
+    ``{"cat_id": split_category(...), "prd_key": product_number(...)}``; the parts take
+    the key's position."""
+    out = []
+    for name in df.columns:
+        if name == c:
+            out.extend(col.alias(part) for part, col in parts.items())
+        elif name not in parts:
+            out.append(F.col(name))
+    return df.select(*out)
+
+
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Remove rows that have no business key."""
     cond = None
@@ -118,8 +127,9 @@ def not_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column
     * otherwise rows whose key is NULL or matches are removed.
 
     A one-row summary of ``other`` (row and NULL counts) picks the case; the membership
-    test itself is a ``left_anti`` join, which may be a shuffle join (Spark's own
-    null-aware ``NOT IN`` would always broadcast ``other``, whatever its size).
+    test itself is a ``left_anti`` join against the distinct keys of ``other`` (reduced
+    in each task first), which may be a shuffle join: Spark's own null-aware ``NOT IN``
+    would always broadcast ``other``, whatever its size.
     """
     right_key = key_expr(other, other_key)
     summary = other.agg(
@@ -131,7 +141,7 @@ def not_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column
     if summary["nulls"] > 0:
         return df.filter(F.lit(False))
     left = df.withColumn(_JOIN_KEY, key_expr(df, key))
-    right = other.select(right_key.alias(_JOIN_KEY))
+    right = other.select(right_key.alias(_JOIN_KEY)).distinct()
     return (
         left.filter(F.col(_JOIN_KEY).isNotNull())
         .join(right, on=_JOIN_KEY, how="left_anti")

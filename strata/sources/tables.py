@@ -110,6 +110,11 @@ def snapshot(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(spark, name))
 
 
+def with_load_timestamp(df: DataFrame, as_of: datetime, name: str = "dwh_create_date") -> DataFrame:
+    """Add the load timestamp column: one as-of instant for every row of a run."""
+    return df.withColumn(name, F.lit(as_of).cast("timestamp_ntz"))
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Expose a DataFrame by name to SQL users of this session."""
     df.createOrReplaceTempView(_check_name(name))

@@ -135,3 +135,22 @@ def test_customer_dedup_and_gold_joins(spark):
                    (2, 1, "Germany", "Female", dt.date(1980, 1, 1)),
                    (3, 2, None, "Male", None)]
     assert dim.count == 3
+
+
+def test_key_coverage_reports_both_directions(spark):
+    from strata.operators.quality import check_key_coverage
+
+    cats = spark.createDataFrame([("AB_CD",), ("XX_XX",)], "id string")
+    prods = spark.createDataFrame([("ab_cd ",), ("ZZ_ZZ",)], "cat_id string")
+    got = sorted(tuple(r) for r in check_key_coverage(cats, "id", prods, "cat_id", "category", "product").collect())
+    assert got == [("category", "XX_XX"), ("product", "ZZ_ZZ")]
+
+
+def test_split_key_keeps_the_key_position(spark):
+    from strata.functions import product_number, split_category
+    from strata.operators.relational import split_key
+
+    df = spark.createDataFrame([(1, "AB-CD-P1", "x")], "id int, key string, name string")
+    out = split_key(df, "key", {"cat_id": split_category("key"), "key": product_number("key")})
+    assert out.columns == ["id", "cat_id", "key", "name"]
+    assert tuple(out.first()) == (1, "AB_CD", "P1", "x")
