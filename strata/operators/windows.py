@@ -12,6 +12,14 @@ from strata.operators.relational import key_expr
 
 _PICK = "__strata_pick"
 _GROUP = "__strata_group"
+_START = "__strata_start"
+_ROW = "__strata_row"
+_COPIES = "__strata_copies"
+_LAST = "__strata_last"
+_NEXT = "__strata_next"
+_END = "__strata_end"
+_BLOCK_GROUP = "__strata_block_group"
+_BLOCK_START = "__strata_block_start"
 
 
 def _descending_key(df: DataFrame, c: str) -> Column:
@@ -73,17 +81,55 @@ def derive_validity(
     Versions are grouped by ``key`` (compared ignoring letter case and trailing spaces
     for strings) and ordered by ``start`` (NULLs first), then ``tiebreak`` (default:
     every other column in schema order, the raw key and the stated end included)
-    ascending with NULLs first. The end is the next
-    start minus one day; the last version, or one followed by a NULL start, is open
-    (NULL). Any stated end date is discarded.
+    ascending with NULLs first. The end is the next version's start minus one day;
+    the last version, or one followed by a NULL start, is open (NULL). Any stated end
+    date is discarded.
+
+    This equals ``lead(start)`` over the group, computed without putting a whole group
+    into one task:
+
+    * exact copies collapse into one row with a copy count (combined in each task);
+    * per (key, start) block, only the block's last version is followed by a later
+      start; every other version ends the day before its own start;
+    * the next start is a ``lead`` over the distinct (key, start) blocks, whose number
+      per key is bounded by the number of distinct dates, not by the rows;
+    * the copies are rebuilt with ``explode``; of the copies of a block's last version,
+      one takes the next start and the others end the day before their own start.
     """
     rest = [c for c in df.columns if c != start]
     order = list(tiebreak) if tiebreak is not None else rest
-    window = Window.partitionBy(_GROUP).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]
+    carried = order + [c for c in rest if c not in order]
+    row = F.struct(*[F.col(c).alias(f"__t{i}") for i, c in enumerate(carried)])
+    versions = (
+        df.select(key_expr(df, key).alias(_GROUP), F.col(start).alias(_START), row.alias(_ROW))
+        .groupBy(_GROUP, _START, _ROW)
+        .agg(F.count(F.lit(1)).alias(_COPIES))
+    )
+    blocks = (
+        versions.groupBy(_GROUP, _START)
+        .agg(F.max(_ROW).alias(_LAST))
+        .withColumn(_NEXT, F.lead(_START).over(
+            Window.partitionBy(_GROUP).orderBy(F.col(_START).asc_nulls_first())))
+        .select(F.col(_GROUP).alias(_BLOCK_GROUP), F.col(_START).alias(_BLOCK_START), _LAST, _NEXT)
     )
-    return (
-        df.withColumn(_GROUP, key_expr(df, key))
-        .withColumn(end, F.date_sub(F.lead(F.col(start)).over(window), 1))
-        .drop(_GROUP)
+    joined = versions.join(
+        blocks,
+        versions[_GROUP].eqNullSafe(blocks[_BLOCK_GROUP]) & versions[_START].eqNullSafe(blocks[_BLOCK_START]),
     )
+    day_before = F.date_sub(F.col(_START), 1)
+    copies = F.col(_COPIES).cast("int")
+    ends = F.when(
+        F.col(_ROW).eqNullSafe(F.col(_LAST)),
+        F.concat(F.array_repeat(day_before, copies - 1), F.array(F.date_sub(F.col(_NEXT), 1))),
+    ).otherwise(F.array_repeat(day_before, copies))
+    expanded = joined.select(_START, _ROW, F.explode(ends).alias(_END))
+    position = {c: i for i, c in enumerate(carried)}
+    out = []
+    for c in df.columns:
+        if c == start:
+            out.append(F.col(_START).alias(c))
+        elif c == end:
+            out.append(F.col(_END).alias(c))
+        else:
+            out.append(F.col(f"{_ROW}.__t{position[c]}").alias(c))
+    return expanded.select(*out)

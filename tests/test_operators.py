@@ -154,3 +154,18 @@ def test_split_key_keeps_the_key_position(spark):
     out = split_key(df, "key", {"cat_id": split_category("key"), "key": product_number("key")})
     assert out.columns == ["id", "cat_id", "key", "name"]
     assert tuple(out.first()) == (1, "AB_CD", "P1", "x")
+
+
+def test_validity_matches_a_lead_window_with_copies_ties_and_a_hot_key(spark):
+    rng = random.Random(5)
+    keys = ["HOT"] * 600 + ["hot  ", "Hot"] * 50 + [f"K{i}" for i in range(200)] + [None] * 30
+    days = [None] + [dt.date(2020, 1, 1) + dt.timedelta(days=d) for d in range(40)]
+    rows = [(rng.randint(0, 60), k, rng.choice(days), rng.choice([None, "a", "b"])) for k in keys]
+    rows += rows[:150]  # exact copies
+    df = spark.createDataFrame(rows, "id int, key string, start date, note string").repartition(7)
+    window = Window.partitionBy(F.upper(F.rtrim("key"))).orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("start", "id", "key", "note")])
+    want = df.withColumn("stop", F.date_sub(F.lead("start").over(window), 1))
+    got = derive_validity(df.withColumn("stop", F.lit(None).cast("date")), "key", "start", "stop")
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
