@@ -64,6 +64,15 @@ def current_versions(df: DataFrame, end: str) -> DataFrame:
     return df.filter(F.col(end).isNull())
 
 
+def fits_broadcast(df: DataFrame, max_rows: int | None, known_rows: int | None = None) -> bool | None:
+    """Whether ``df`` holds at most ``max_rows`` rows (counted unless ``known_rows`` is
+    given); ``None`` when no limit is set and the optimizer should decide."""
+    if max_rows is None:
+        return None
+    rows = known_rows if known_rows is not None else df.count()
+    return rows <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
                       known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcasting only if it holds at most ``max_rows`` rows.
@@ -72,10 +81,12 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MA
     knows the count, else the rows are counted. ``max_rows=None`` leaves the choice to
     the optimizer's own size estimate.
     """
-    if max_rows is None:
-        return df
-    rows = known_rows if known_rows is not None else df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, known_rows) else df
+
+
+# Rows whose join key is NULL can never match; in a shuffle join they are spread over
+# this many partitions instead of all hashing to the one that holds NULL.
+NULL_KEY_SPREAD = 64
 
 
 def enrich(
@@ -92,10 +103,28 @@ def enrich(
     A left join by default: rows without a match keep NULL attributes, and a key that
     repeats in the lookup gives one row per match. The lookup's key column is kept;
     other column names must not clash with ``df``'s.
+
+    With a row limit, a lookup within it is broadcast. One over it is joined by
+    shuffling both sides; then, for a left join, rows of ``df`` with a NULL key are
+    flagged and spread over :data:`NULL_KEY_SPREAD` partitions by a hash of the row,
+    so a large share of NULL keys does not land in one task (they match nothing
+    either way).
     """
-    left = df.withColumn(_JOIN_KEY, key_expr(df, left_on))
-    right = lookup.withColumn(_JOIN_KEY, key_expr(lookup, right_on))
-    right = checked_broadcast(right, broadcast_max_rows, lookup_rows)
+    broadcast = fits_broadcast(lookup, broadcast_max_rows, lookup_rows)
+    left_key, right_key = key_expr(df, left_on), key_expr(lookup, right_on)
+    if broadcast is False and how == "left":
+        spread = F.when(left_key.isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)))
+        left = df.withColumn(_JOIN_KEY, F.struct(left_key.isNull().alias("missing"),
+                                                  left_key.alias("key"),
+                                                  F.coalesce(spread, F.lit(0)).alias("spread")))
+        right = lookup.filter(right_key.isNotNull()).withColumn(
+            _JOIN_KEY, F.struct(F.lit(False).alias("missing"), right_key.alias("key"),
+                                F.lit(0).cast("long").alias("spread")))
+        return left.join(right, on=_JOIN_KEY, how=how).drop(_JOIN_KEY)
+    left = df.withColumn(_JOIN_KEY, left_key)
+    right = lookup.withColumn(_JOIN_KEY, right_key)
+    if broadcast:
+        right = F.broadcast(right)
     return left.join(right, on=_JOIN_KEY, how=how).drop(_JOIN_KEY)
 
 

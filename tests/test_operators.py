@@ -169,3 +169,14 @@ def test_validity_matches_a_lead_window_with_copies_ties_and_a_hot_key(spark):
     got = derive_validity(df.withColumn("stop", F.lit(None).cast("date")), "key", "start", "stop")
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_shuffled_lookup_spreads_null_keys_and_keeps_every_row(spark):
+    rows = [(None, i) for i in range(300)] + [("p1", 1), ("P1 ", 2), ("p2", 3)]
+    facts = spark.createDataFrame(rows, "k string, n int")
+    dims = spark.createDataFrame([("P1", 10), ("P1", 11), (None, 12)], "dk string, v int")
+    shuffled = enrich(facts, dims, "k", "dk", broadcast_max_rows=1)
+    broadcast = enrich(facts, dims, "k", "dk", broadcast_max_rows=100)
+    want = sorted(map(tuple, broadcast.select("k", "n", "v").collect()), key=str)
+    assert sorted(map(tuple, shuffled.select("k", "n", "v").collect()), key=str) == want
+    assert len(want) == 300 + 2 + 2 + 1
