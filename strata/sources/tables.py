@@ -50,15 +50,17 @@ class Warehouse:
 
 
 def create_layers(spark: SparkSession, wh: Warehouse, layers, reset: bool = False) -> None:
-    """Create the layer databases; ``reset`` drops them (and their tables) first.
+    """Create the layer databases; ``reset`` first drops every table in them.
 
-    Dropping a database removes catalog entries only: table data are external.
+    Dropping removes catalog entries only: table data are external and stay in place.
     """
     for layer in layers:
         db = wh.database(layer)
-        if reset:
-            spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/{layer}'")
+        if reset:
+            for table in spark.catalog.listTables(db):
+                if not table.isTemporary:
+                    spark.sql(f"DROP TABLE IF EXISTS {db}.{_check_name(table.name)}")
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:

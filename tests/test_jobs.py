@@ -125,3 +125,15 @@ def test_stream_ingest_loads_each_file_once_across_restarts(spark, scratch):
         ingest_available(spark, str(incoming), schema, sink, ckpt)  # restart with nothing new
     got = sorted(map(tuple, read_ingested(spark, sink, schema).collect()))
     assert got == sorted(rows + rows[2:])
+
+
+def test_resetting_layers_drops_tables_but_keeps_their_files(spark, scratch):
+    from strata.sources.tables import create_layers, full_refresh, table_location
+
+    wh = _warehouse(scratch)
+    create_layers(spark, wh, ["bronze"])
+    full_refresh(spark, wh, "bronze", "t", spark.range(5))
+    location = table_location(spark, wh.table("bronze", "t"))
+    create_layers(spark, wh, ["bronze"], reset=True)
+    assert not spark.catalog.tableExists(wh.table("bronze", "t"))
+    assert spark.read.parquet(location).count() == 5
