@@ -76,6 +76,14 @@ def check_bronze_due_dates(bronze: Layer) -> DataFrame:
     return Q.check_int_date(bronze.crm_sales_details, "sls_due_dt")
 
 
+def check_bronze_order_dates(bronze: Layer) -> DataFrame:
+    return Q.check_int_date(bronze.crm_sales_details, "sls_order_dt")
+
+
+def check_bronze_ship_dates(bronze: Layer) -> DataFrame:
+    return Q.check_int_date(bronze.crm_sales_details, "sls_ship_dt")
+
+
 def preview_sales_repairs(bronze: Layer) -> DataFrame:
     return Q.preview_repairs(bronze.crm_sales_details, "sls_sales", "sls_quantity", "sls_price")
 
@@ -177,6 +185,13 @@ def check_silver_sales_amount(silver: Layer) -> DataFrame:
     return Q.check_amount(silver.crm_sales_details, "sls_sales", "sls_quantity", "sls_price")
 
 
+def check_silver_sales_date_order(silver: Layer) -> DataFrame:
+    """Sales lines ordered after they were shipped or due; a NULL date passes."""
+    sales = silver.crm_sales_details
+    return sales.filter((F.col("sls_order_dt") > F.col("sls_ship_dt"))
+                        | (F.col("sls_order_dt") > F.col("sls_due_dt")))
+
+
 def profile_silver_countries(silver: Layer) -> DataFrame:
     return distinct_values(silver.erp_loc_a101, ["cntry"])
 
@@ -207,6 +222,33 @@ def check_product_fanout(silver: Layer) -> DataFrame:
     return Q.check_join_fanout(catalog, match_key("prd_key"), "prd_key")
 
 
+def product_fanout_sales_impact(silver: Layer) -> DataFrame:
+    """Sales counted more than once in the fact because their product number has several
+    current product rows (a category change, or a repeated category id).
+
+    Per such product number (compared ignoring case and trailing spaces): current_rows,
+    the silver sales lines and amount for it, and the extra fact lines and extra sales
+    amount the fan-out adds. Sales are reduced per product number before the join.
+    """
+    fanout = check_product_fanout(silver).select(
+        F.col("prd_key").alias("product_number"), F.col("row_count").alias("current_rows"))
+    sales = silver.crm_sales_details.groupBy(match_key("sls_prd_key").alias("product_number")).agg(
+        F.count(F.lit(1)).alias("sales_lines"),
+        F.sum("sls_sales").cast("long").alias("sales_amount"),
+    )
+    joined = fanout.join(sales, "product_number", "left")
+    lines = F.coalesce(F.col("sales_lines"), F.lit(0)).cast("long")
+    extra = F.col("current_rows") - F.lit(1)
+    return joined.select(
+        "product_number",
+        F.col("current_rows").cast("long").alias("current_rows"),
+        lines.alias("sales_lines"),
+        F.col("sales_amount"),
+        (lines * extra).alias("extra_fact_lines"),
+        (F.col("sales_amount") * extra).alias("extra_sales_amount"),
+    )
+
+
 def preview_gender_precedence(silver: Layer) -> DataFrame:
     """Distinct (CRM gender, ERP gender, resolved gender) triples, sorted."""
     joined = G.customers_with_erp(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
@@ -268,6 +310,8 @@ ALL_CHECKS: list[Check] = [
     Check("profile_bronze_product_line", "bronze", "profile", _b(profile_bronze_product_line)),
     Check("check_bronze_product_dates", "bronze", "violation", _b(check_bronze_product_dates)),
     Check("check_bronze_due_dates", "bronze", "violation", _b(check_bronze_due_dates)),
+    Check("check_bronze_order_dates", "bronze", "violation", _b(check_bronze_order_dates)),
+    Check("check_bronze_ship_dates", "bronze", "violation", _b(check_bronze_ship_dates)),
     Check("preview_sales_repairs", "bronze", "preview", _b(preview_sales_repairs)),
     Check("check_birth_date_range", "bronze", "violation",
           lambda b, s, g, a: check_birth_date_range(b, a)),
@@ -291,12 +335,14 @@ ALL_CHECKS: list[Check] = [
     Check("profile_silver_product_line", "silver", "profile", _s(profile_silver_product_line)),
     Check("check_silver_product_dates", "silver", "violation", _s(check_silver_product_dates)),
     Check("check_silver_sales_amount", "silver", "violation", _s(check_silver_sales_amount)),
+    Check("check_silver_sales_date_order", "silver", "violation", _s(check_silver_sales_date_order)),
     Check("profile_silver_countries", "silver", "profile", _s(profile_silver_countries)),
     Check("check_location_key_format", "silver", "violation", _s(check_location_key_format)),
     Check("check_silver_unused_categories", "silver", "violation", _s(check_silver_unused_categories)),
     Check("check_silver_maintenance_spaces", "silver", "violation", _s(check_silver_maintenance_spaces)),
     Check("check_customer_fanout", "gold", "violation", _s(check_customer_fanout)),
     Check("check_product_fanout", "gold", "violation", _s(check_product_fanout)),
+    Check("product_fanout_sales_impact", "gold", "profile", _s(product_fanout_sales_impact)),
     Check("preview_gender_precedence", "gold", "preview", _s(preview_gender_precedence)),
     Check("profile_dim_gender", "gold", "profile", _s(profile_dim_gender)),
     Check("check_fact_orphans", "gold", "violation", _g(check_fact_orphans)),

@@ -155,6 +155,22 @@ def check_bronze_due_dates(spark: SparkSession, folder: str) -> DataFrame:
     return C.check_bronze_due_dates(_bronze(spark, folder))
 
 
+def check_bronze_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return C.check_bronze_order_dates(_bronze(spark, folder))
+
+
+def check_bronze_ship_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return C.check_bronze_ship_dates(_bronze(spark, folder))
+
+
+def check_silver_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
+    return C.check_silver_sales_date_order(_silver(spark, folder))
+
+
+def product_fanout_sales_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return C.product_fanout_sales_impact(_silver(spark, folder))
+
+
 def preview_sales_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return C.preview_sales_repairs(_bronze(spark, folder))
 

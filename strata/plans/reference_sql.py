@@ -418,6 +418,15 @@ SELECT * FROM s_sales
 WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price
 """
 
+CHECK_BRONZE_ORDER_DATES_SQL = CHECK_BRONZE_DUE_DATES_SQL.replace("sls_due_dt", "sls_order_dt")
+
+CHECK_BRONZE_SHIP_DATES_SQL = CHECK_BRONZE_DUE_DATES_SQL.replace("sls_due_dt", "sls_ship_dt")
+
+CHECK_SILVER_SALES_DATE_ORDER_SQL = f"""
+WITH {_SILVER_CTES}
+SELECT * FROM s_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+"""
+
 # ---- gold checks --------------------------------------------------------------------
 
 CHECK_CUSTOMER_FANOUT_SQL = f"""
@@ -442,6 +451,25 @@ FROM ({_CURRENT_CATALOG})
 GROUP BY 1 HAVING count(*) > 1
 """
 
+PRODUCT_FANOUT_SALES_IMPACT_SQL = f"""
+WITH {_SILVER_CTES},
+fanout AS (
+  SELECT {_K.format('prd_key')} AS product_number, count(*) AS current_rows
+  FROM ({_CURRENT_CATALOG}) GROUP BY 1 HAVING count(*) > 1
+),
+sales AS (
+  SELECT {_K.format('sls_prd_key')} AS product_number, count(*) AS sales_lines,
+         sum(sls_sales) AS sales_amount
+  FROM s_sales GROUP BY 1
+)
+SELECT f.product_number, CAST(f.current_rows AS BIGINT) AS current_rows,
+       CAST(coalesce(s.sales_lines, 0) AS BIGINT) AS sales_lines,
+       CAST(s.sales_amount AS BIGINT) AS sales_amount,
+       CAST(coalesce(s.sales_lines, 0) * (f.current_rows - 1) AS BIGINT) AS extra_fact_lines,
+       CAST(s.sales_amount * (f.current_rows - 1) AS BIGINT) AS extra_sales_amount
+FROM fanout f LEFT JOIN sales s ON f.product_number IS NOT DISTINCT FROM s.product_number
+"""
+
 CHECK_FACT_ORPHANS_SQL = f"WITH {_GOLD_CTES} SELECT * FROM g_fact_sales WHERE product_key IS NULL"
 
 CHECK_FACT_CUSTOMER_ORPHANS_SQL = f"WITH {_GOLD_CTES} SELECT * FROM g_fact_sales WHERE customer_key IS NULL"
@@ -504,4 +532,8 @@ REFERENCE_SQL: dict[str, str] = {
     "profile_silver_product_line": PROFILE_SILVER_PRODUCT_LINE_SQL,
     "check_silver_product_dates": CHECK_SILVER_PRODUCT_DATES_SQL,
     "check_silver_sales_amount": CHECK_SILVER_SALES_AMOUNT_SQL,
+    "check_bronze_order_dates": CHECK_BRONZE_ORDER_DATES_SQL,
+    "check_bronze_ship_dates": CHECK_BRONZE_SHIP_DATES_SQL,
+    "check_silver_sales_date_order": CHECK_SILVER_SALES_DATE_ORDER_SQL,
+    "product_fanout_sales_impact": PRODUCT_FANOUT_SALES_IMPACT_SQL,
 }
