@@ -29,10 +29,12 @@ def _descending_key(df: DataFrame, c: str) -> Column:
         return -F.unix_date(F.col(c))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return -F.unix_micros(F.col(c).cast("timestamp"))
-    if isinstance(dtype, T.NumericType):
-        return -F.col(c).cast("double") if isinstance(dtype, (T.FloatType, T.DoubleType)) \
-            else -F.col(c).cast("decimal(38,0)") if isinstance(dtype, T.DecimalType) \
-            else -F.col(c).cast("long")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return -F.col(c).cast("double")
+    if isinstance(dtype, T.DecimalType):
+        return -F.col(c)
+    if isinstance(dtype, T.IntegralType):
+        return -F.col(c).cast("decimal(20,0)")
     raise TypeError(f"latest_per_key orders by dates, timestamps or numbers, not {dtype}")
 
 
