@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from strata.functions.cleanse import OnError
 from strata.plans import model as M
 from strata.plans.silver import clean_table
-from strata.plans.warehouse import Layer, build_gold
+from strata.plans.gold import Dimension
+from strata.plans.warehouse import Gold, Layer, build_gold
 from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, read_extract, reject_reason
 from strata.sources.tables import (
     Warehouse,
@@ -241,6 +242,21 @@ def publish_gold(spark: SparkSession, wh: Warehouse, run: Run) -> DataFrame:
         F.col("table_name").alias("object_name"), "rows")
 
 
+def read_gold(spark: SparkSession, wh: Warehouse) -> Gold:
+    """The published star schema, pinned to its current versions, for reports.
+
+    Dimension sizes are read from the tables (Parquet footers), so reports can size
+    their lookups without scanning the rows.
+    """
+    customers = snapshot(spark, wh.table("gold", M.DIM_CUSTOMERS))
+    products = snapshot(spark, wh.table("gold", M.DIM_PRODUCTS))
+    return Gold(
+        Dimension(customers, customers.count()),
+        Dimension(products, products.count()),
+        snapshot(spark, wh.table("gold", M.FACT_SALES)),
+    )
+
+
 def layer_counts(spark: SparkSession, wh: Warehouse, tables: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """Rows each stored table holds, read from the tables themselves."""
     parts = [

@@ -137,3 +137,27 @@ def test_resetting_layers_drops_tables_but_keeps_their_files(spark, scratch):
     create_layers(spark, wh, ["bronze"], reset=True)
     assert not spark.catalog.tableExists(wh.table("bronze", "t"))
     assert spark.read.parquet(location).count() == 5
+
+
+def test_rerun_after_a_failed_refresh_equals_a_clean_run(spark, scratch):
+    from strata.plans import reports
+
+    sources = _extracts(spark, scratch)
+    broken = dict(sources, **{M.PRODUCTS: f"{scratch}/extracts/missing"})
+    wh = _warehouse(scratch)
+    with pytest.raises(jobs.LoadError):
+        jobs.refresh_warehouse(spark, wh, broken, AS_OF, "null")
+    rerun = sorted(map(tuple, jobs.refresh_warehouse(spark, wh, sources, AS_OF, "null").collect()))
+    clean_wh = _warehouse(scratch)
+    clean = sorted(map(tuple, jobs.refresh_warehouse(spark, clean_wh, sources, AS_OF, "null").collect()))
+    assert rerun == clean
+    for layer, names in (("silver", M.SOURCE_TABLES), ("gold", M.GOLD_OBJECTS)):
+        for name in names:
+            got = sorted(map(tuple, spark.table(wh.table(layer, name)).collect()), key=str)
+            want = sorted(map(tuple, spark.table(clean_wh.table(layer, name)).collect()), key=str)
+            assert got == want, (layer, name)
+    published = jobs.read_gold(spark, wh)
+    report = reports.sales_by_country_category(
+        published.fact_sales, published.dim_customers.rows, published.dim_products.rows,
+        published.dim_customers.count, published.dim_products.count)
+    assert report.agg(F.sum("lines")).first()[0] == published.fact_sales.count()
