@@ -88,6 +88,43 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MA
 # this many partitions instead of all hashing to the one that holds NULL.
 NULL_KEY_SPREAD = 64
 
+# In a shuffle join, a key holding at least this share of the big side's rows is hot:
+# its rows are spread over HOT_KEY_SPREAD partitions and its lookup rows copied to each.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SPREAD = 32
+
+
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows (Spark's frequent-items sketch: every
+    such key is found, a few others may be too). At most about ``1 / share`` keys."""
+    found = df.select(key.alias("k")).filter(F.col("k").isNotNull()).stat.freqItems(["k"], share).first()
+    return list(found[0]) if found and found[0] else []
+
+
+def _salted_join(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column,
+                 how: str, hot: list) -> DataFrame:
+    """Shuffle join on the key plus a salt: NULL keys and hot keys are spread by a hash
+    of the row, and lookup rows of hot keys are copied once per salt value."""
+    row_hash = F.xxhash64(*df.columns)
+    is_hot = left_key.isin(hot) if hot else F.lit(False)
+    salt = (
+        F.when(left_key.isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SPREAD)))
+        .when(is_hot, F.pmod(row_hash, F.lit(HOT_KEY_SPREAD)))
+        .otherwise(F.lit(0))
+    )
+    left = df.withColumn(_JOIN_KEY, F.struct(left_key.isNull().alias("missing"),
+                                              left_key.alias("key"), salt.cast("long").alias("salt")))
+    right_hot = right_key.isin(hot) if hot else F.lit(False)
+    salts = F.when(right_hot, F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    right = (
+        lookup.filter(right_key.isNotNull())
+        .withColumn("__salt", F.explode(salts))
+        .withColumn(_JOIN_KEY, F.struct(F.lit(False).alias("missing"), right_key.alias("key"),
+                                        F.col("__salt").cast("long").alias("salt")))
+        .drop("__salt")
+    )
+    return left.join(right, on=_JOIN_KEY, how=how).drop(_JOIN_KEY)
+
 
 def enrich(
     df: DataFrame,
@@ -105,22 +142,15 @@ def enrich(
     other column names must not clash with ``df``'s.
 
     With a row limit, a lookup within it is broadcast. One over it is joined by
-    shuffling both sides; then, for a left join, rows of ``df`` with a NULL key are
-    flagged and spread over :data:`NULL_KEY_SPREAD` partitions by a hash of the row,
-    so a large share of NULL keys does not land in one task (they match nothing
-    either way).
+    shuffling both sides; then, for a left or inner join, rows of ``df`` with a NULL
+    key (which match nothing) and rows with a hot key (see :func:`hot_keys`) are spread
+    over many partitions by a hash of the row, and the lookup rows of hot keys are
+    copied to each, so no key sends a large share of the rows to one task.
     """
     broadcast = fits_broadcast(lookup, broadcast_max_rows, lookup_rows)
     left_key, right_key = key_expr(df, left_on), key_expr(lookup, right_on)
-    if broadcast is False and how == "left":
-        spread = F.when(left_key.isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)))
-        left = df.withColumn(_JOIN_KEY, F.struct(left_key.isNull().alias("missing"),
-                                                  left_key.alias("key"),
-                                                  F.coalesce(spread, F.lit(0)).alias("spread")))
-        right = lookup.filter(right_key.isNotNull()).withColumn(
-            _JOIN_KEY, F.struct(F.lit(False).alias("missing"), right_key.alias("key"),
-                                F.lit(0).cast("long").alias("spread")))
-        return left.join(right, on=_JOIN_KEY, how=how).drop(_JOIN_KEY)
+    if broadcast is False and how in ("left", "inner"):
+        return _salted_join(df, lookup, left_key, right_key, how, hot_keys(df, left_key))
     left = df.withColumn(_JOIN_KEY, left_key)
     right = lookup.withColumn(_JOIN_KEY, right_key)
     if broadcast:
