@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import exact, mixture, packing, simhash
+from strata.llm import exact, mixture, packing, repeats, simhash, warc
 from strata.llm import toxicity as tox
-from strata.llm.common import read_table, text_rows
+from strata.llm.common import new_folder, read_table, text_rows
+from strata.llm.token_files import read_token_files, with_checksums, write_token_files
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +36,26 @@ def toxic_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     lexicon = tox.learn_lexicon(text_rows(docs, "doc_id", "text"), read_table(spark, folder, "labels"))
     return tox.toxicity(docs, lexicon)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files and return what the files hold, by document."""
+    path = new_folder(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), path, end_id=2)
+    return with_checksums(read_token_files(spark, path))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, index the archives, and return the captures that the index lists."""
+    archives, index = new_folder(spark, "warc"), new_folder(spark, "warc-index")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    warc.index_archives(spark, archives, index)
+    return warc.read_index(spark, index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that repeat."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), window=400)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
