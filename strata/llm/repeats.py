@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -92,7 +92,7 @@ def _windows(texts: DataFrame, open_stretches: DataFrame, window: int) -> DataFr
     from xxhash import xxh3_64_intdigest as name
 
     def rows(cols: list) -> Iterator[tuple]:
-        for doc, text, stretches in zip(*cols):
+        for doc, _, text, stretches in zip(*cols):
             data = text.encode("utf-8", "surrogatepass")
             for s in stretches:
                 for i in range(s["start"], s["start"] + s["n"]):
@@ -100,8 +100,8 @@ def _windows(texts: DataFrame, open_stretches: DataFrame, window: int) -> DataFr
                     yield s["bucket"], value - (value >> 63 << 64), doc, i
 
     wanted = open_stretches.groupBy("doc").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("stretches"))
-    return map_rows(texts.select("doc", "text").join(wanted, "doc"), rows,
-                    "bucket bigint, name bigint, doc bigint, start int")
+    # All columns, as in the join that cuts the texts: Spark then shuffles them once for both.
+    return map_rows(texts.join(wanted, "doc"), rows, "bucket bigint, name bigint, doc bigint, start int")
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -125,19 +125,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, reach: int = REACH, id
     if window < reach + 8:
         raise ValueError("window must exceed reach by 8 bytes or more")
     texts = _keyed(docs, id_col, text_col)
-    stretches = written(_stretches(texts, window, reach), "stretches")
-    buckets = stretches.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("name").alias("least"), F.max("name").alias("most"))
-    shared = written(stretches.join(buckets.filter("rows > 1"), "bucket").withColumn(
-        "same", F.col("least") == F.col("most")).drop("rows", "least", "most"), "shared")
-    names = shared.filter("NOT same").groupBy("bucket", "name").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc", "start", "n")).alias("one"))
-    tied = shared.filter("same").select("doc", "start", "n").union(
-        shared.filter("NOT same").join(names.filter("rows > 1"), ["bucket", "name"]).select("doc", "start", "n"))
-    # One stretch of each name stands for all that are like it; its suffixes tie with others'.
-    windows = _windows(texts, names.select("bucket", "one.*"), window)
-    repeated = windows.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    single = windows.join(repeated, ["bucket", "name"]).select("doc", "start", F.lit(1).alias("n"))
+    # A bucket gets few rows from any one document, so the largest is a small part of all.
+    bucket, name = Window.partitionBy("bucket"), Window.partitionBy("bucket", "name")
+    shared = written(_stretches(texts, window, reach).withColumns({
+        "rows": F.count(F.lit(1)).over(bucket), "alike": F.count(F.lit(1)).over(name),
+        "nth": F.row_number().over(name.orderBy("doc", "start")),
+    }).filter("rows > 1"), "shared")
+    tied = shared.filter("alike > 1").select("doc", "start", "n")
+    # In a bucket of several names, the first stretch of each stands for all that are like it.
+    windows = _windows(texts, shared.filter("alike < rows AND nth = 1"), window)
+    single = windows.withColumn("rows", F.count(F.lit(1)).over(name)).filter("rows > 1").select(
+        "doc", "start", F.lit(1).alias("n"))
     spans = tied.union(single).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
     def cut(cols: list) -> Iterator[tuple]:
