@@ -61,12 +61,17 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """bucket, name, doc, start and n (suffixes) of every stretch of every text."""
+    """bucket, name, doc, start, n (suffixes) and times of every stretch of every text.
+
+    A stretch that its own text repeats is listed once in its bucket, as two; its other
+    occurrences are known to tie and go to a bucket of the document's own. So a bucket
+    holds no more rows than there are documents and names in it.
+    """
     from xxhash import xxh3_64_intdigest as name
 
     shared = window - reach + 1
     schema = StructType([StructField(c, LongType()) for c in ("bucket", "name", "doc")]
-                        + [StructField(c, IntegerType()) for c in ("start", "n")])
+                        + [StructField(c, IntegerType()) for c in ("start", "n", "times")])
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
@@ -76,12 +81,19 @@ def _stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
                 if not len(first):
                     continue
                 lead = (at - first).tolist()
-                buckets = [name(data[p:p + shared]) for p in at.tolist()]
-                names = [name(data[a:b + window], seed=c) for a, b, c in zip(first.tolist(), last.tolist(), lead)]
+                buckets = np.array([name(data[p:p + shared]) for p in at.tolist()], np.uint64).view(np.int64)
+                names = np.array([name(data[a:b + window], seed=c) for a, b, c in zip(
+                    first.tolist(), last.tolist(), lead)], np.uint64).view(np.int64)
+                _, one, which, times = np.unique(buckets ^ names * 3, return_index=True, return_inverse=True,
+                                                 return_counts=True)
+                times = np.minimum(times, 2)[which]
+                again = np.ones(len(first), bool)
+                again[one] = False
+                buckets[again] = names[again] = doc
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.array(buckets, np.uint64).view(np.int64)),
-                    pa.array(np.array(names, np.uint64).view(np.int64)), pa.array(np.full(len(first), doc)),
-                    pa.array(first.astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
+                    pa.array(buckets), pa.array(names), pa.array(np.full(len(first), doc)),
+                    pa.array(first.astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+                    pa.array(times.astype(np.int32))],
                     names=schema.names)
 
     return texts.select("doc", "text").mapInArrow(batches, schema)
@@ -125,10 +137,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, reach: int = REACH, id
     if window < reach + 8:
         raise ValueError("window must exceed reach by 8 bytes or more")
     texts = _keyed(docs, id_col, text_col)
-    # A bucket gets few rows from any one document, so the largest is a small part of all.
     bucket, name = Window.partitionBy("bucket"), Window.partitionBy("bucket", "name")
     shared = written(_stretches(texts, window, reach).withColumns({
-        "rows": F.count(F.lit(1)).over(bucket), "alike": F.count(F.lit(1)).over(name),
+        "rows": F.sum("times").over(bucket), "alike": F.sum("times").over(name),
         "nth": F.row_number().over(name.orderBy("doc", "start")),
     }).filter("rows > 1"), "shared")
     tied = shared.filter("alike > 1").select("doc", "start", "n")
