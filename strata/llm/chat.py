@@ -46,29 +46,30 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     height (steps above the leaf). A missing parent makes its child a root, a null score counts
     as zero, and nodes on a cycle are on no path.
     """
-    nodes = replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    nodes = written(replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), "nodes")
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
-    reach = written(nodes.join(known, ["tree", "parent"], "left").select(
+    rising = written(nodes.join(known, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).alias("length")), "jumps")
-    jumps, n = [], reach.count()
-    while (1 << len(jumps)) <= n and not reach.filter("up IS NOT NULL").isEmpty():
-        jumps.append(reach.filter("up IS NOT NULL").select("tree", "node", "up"))
-        above = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                             F.col("score").alias("more"), F.col("length").alias("further"))
-        reach = written(reach.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")), "jumps")
+    jumps, n, at_root = [], rising.count(), rising.filter("up IS NULL")
+    rising = rising.filter("up IS NOT NULL")
+    while (1 << len(jumps)) <= n and not rising.isEmpty():
+        jumps.append(rising.select("tree", "node", "up"))
+        above = at_root.union(rising).select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
+                                             F.col("score").alias("more"), F.col("length").alias("further"))
+        joined = written(rising.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("further")).alias("length")), "jumps")
+        at_root, rising = at_root.union(joined.filter("up IS NULL")), joined.filter("up IS NOT NULL")
     inner = nodes.select("tree", F.col("parent").alias("node")).distinct()
-    leaves = reach.filter("up IS NULL").join(inner, ["tree", "node"], "left_anti")
+    leaves = at_root.join(inner, ["tree", "node"], "left_anti")
     order = Window.partitionBy("tree").orderBy((F.col("score") / F.col("length")).desc(), "node")
     paths = leaves.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= branches).select(
         "tree", F.col("node").alias("leaf"), "rank", "node", F.lit(0).alias("height"))
-    for level, jump in enumerate(jumps):
-        here = F.struct("node", "height")
-        there = F.struct(F.col("up").alias("node"), (F.col("height") + (1 << level)).alias("height"))
-        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
-        paths = paths.join(jump, ["tree", "node"], "left").select("tree", "leaf", "rank", F.explode(both).alias("at"))
-        paths = paths.select("tree", "leaf", "rank", "at.node", "at.height")
+    paths = written(paths, "paths")
+    for level, jump in enumerate(jumps):  # from the lowest 2**level nodes of each path to the next ones
+        higher = paths.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", "rank", F.col("up").alias("node"), (F.col("height") + (1 << level)).alias("height"))
+        paths = paths.union(written(higher, "paths"))
     return paths
 
 
