@@ -14,6 +14,7 @@ from functools import lru_cache
 
 #: Letters followed by plain punctuation; such a word is two units for the tokenizer.
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
+_PLAIN_WORD = re.compile(r"[A-Za-z]+")
 #: Words a worker keeps before it starts again, about 200 MB.
 MAX_WORDS = 1_000_000
 
@@ -34,15 +35,23 @@ class WordIds(dict):
         probe = ["One word,", "another's", "  word\n\t2nd"]
         parts = [i for text in probe for w in text.split(" ") for i in self._ids(w)]
         self.by_word = parts == self._ids(" ".join(probe))
+        # Nothing but lower-casing happens to plain letters before the merges, if these agree.
+        self.model = self.tokenizer.model
+        self.plain = all(self._merged(w) == self._ids(w) for w in ("word", "Another", "QUIXOTRY", "abcdefgh"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word.lower())]
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
         if found := _WORD_AND_MARKS.fullmatch(word):
             ids = self[found[1]] + self[found[2]]
+        elif self.plain and _PLAIN_WORD.fullmatch(word):
+            ids = array("I", self._merged(word)).tobytes()
         else:
             ids = array("I", self._ids(word)).tobytes()
         self[word] = ids
