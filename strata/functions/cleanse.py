@@ -219,7 +219,8 @@ def repair_measures(
 
 
 def _truncating_div(num: Column, den: Column, on_error: OnError, what: str) -> Column:
-    """``num div den`` for non-negative bigints; a zero divisor gives NULL or fails the job.
+    """``num div den`` for non-negative bigints; a zero divisor gives NULL or, for a
+    known ``num``, fails the job.
 
     The remainder is subtracted first, so the quotient is an exact multiple and the
     division is exact for any operand below 2**53.
@@ -228,7 +229,7 @@ def _truncating_div(num: Column, den: Column, on_error: OnError, what: str) -> C
     if on_error == "null":
         return F.when(den != F.lit(0), quotient)
     return F.when(
-        den == F.lit(0),
+        num.isNotNull() & (den == F.lit(0)),
         F.raise_error(F.lit(f"zero divisor while repairing {what}")).cast("long"),
     ).otherwise(quotient)
 

@@ -29,8 +29,11 @@ from strata.sources.tables import (
     append_rows,
     create_layers,
     full_refresh,
+    new_version,
     recreate_table,
     snapshot,
+    table_location,
+    write_version,
 )
 
 META = "meta"
@@ -88,9 +91,9 @@ def _timed_load(spark: SparkSession, wh: Warehouse, run: Run, layer: str, table:
     try:
         rows = load()
     except Exception as exc:  # recorded in the audit table, raised by the job afterwards
-        message = f"{type(exc).__name__}: {exc}"[:2000]
+        message = f"{type(exc).__name__}: {exc}"
         _audit(spark, wh, run, layer, table, "failed", 0, started, datetime.now(), message)
-        run.failures.append(f"{layer}.{table}: {message[:200]}")
+        run.failures.append(f"{layer}.{table}: {message}")
         return None
     _audit(spark, wh, run, layer, table, "succeeded", rows, started, datetime.now(), None)
     return rows
@@ -224,9 +227,10 @@ def read_silver_snapshot(spark: SparkSession, wh: Warehouse) -> Layer:
 def publish_gold(spark: SparkSession, wh: Warehouse, run: Run) -> DataFrame:
     """Publish dim_customers, dim_products and fact_sales from one silver snapshot.
 
-    Dimensions are written first and the fact is keyed from the very rows written, so
-    every non-NULL key in the fact exists in its dimension. Returns object_name and
-    the rows a reader of each published table sees.
+    All three are written as one version first, and only then do the tables switch to it: a
+    failed write leaves the whole earlier star schema in place, so no fact ever meets
+    dimensions with other keys. Returns object_name and the rows a reader of each
+    published table sees.
     """
     create_layers(spark, wh, ("gold", META))
     model = build_gold(read_silver_snapshot(spark, wh))
@@ -235,9 +239,13 @@ def publish_gold(spark: SparkSession, wh: Warehouse, run: Run) -> DataFrame:
         M.DIM_PRODUCTS: model.dim_products.rows,
         M.FACT_SALES: model.fact_sales,
     }
+    version = new_version()
     for name, df in objects.items():
-        _timed_load(spark, wh, run, "gold", name, lambda n=name, d=df: full_refresh(spark, wh, "gold", n, d))
+        path = wh.new_version_path("gold", name, version)
+        _timed_load(spark, wh, run, "gold", name, lambda d=df, p=path: write_version(d, p))
         _raise_failures(run, "gold publish")
+    for name, df in objects.items():
+        point_table(spark, wh.table("gold", name), wh.new_version_path("gold", name, version), df.schema)
     return layer_counts(spark, wh, {"gold": M.GOLD_OBJECTS}).select(
         F.col("table_name").alias("object_name"), "rows")
 
@@ -246,8 +254,12 @@ def read_gold(spark: SparkSession, wh: Warehouse) -> Gold:
     """The published star schema, pinned to its current versions, for reports.
 
     Dimension sizes are read from the tables (Parquet footers), so reports can size
-    their lookups without scanning the rows.
+    their lookups without scanning the rows. Raises :class:`LoadError` if the tables are
+    of different versions, as when a publish was stopped while switching them over.
     """
+    versions = {table_location(spark, wh.table("gold", n)).rstrip("/").rpartition("/")[2] for n in M.GOLD_OBJECTS}
+    if len(versions) > 1:
+        raise LoadError("the gold tables are of different versions; publish them again")
     customers = snapshot(spark, wh.table("gold", M.DIM_CUSTOMERS))
     products = snapshot(spark, wh.table("gold", M.DIM_PRODUCTS))
     return Gold(

@@ -8,19 +8,14 @@ dimension attributes onto the much smaller aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast
 
-# Relative standard deviation of the approximate distinct counts in
-# :func:`sales_trends_approx`; a 1% error keeps estimates well within 5% of exact.
-APPROX_RSD = 0.01
-
-# Months whose distinct-count estimate is below this are counted exactly: at this size
-# the 1% sketch's own error is far inside 5%, and below it a single register collision
-# could exceed 5%.
-EXACT_BELOW = 1000
+# Sketches of 2**16 registers: the relative error of a distinct count is about 0.4%, and
+# small counts are kept exactly.
+SKETCH_BITS = 16
 
 
 def _attributes(dim: DataFrame, key: str, cols: list[str], dim_rows: int | None,
@@ -80,44 +75,20 @@ def sales_trends(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_trends_approx(fact: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """:func:`sales_trends` with HyperLogLog++ distinct counts for large months.
+def sales_trends_approx(fact: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """:func:`sales_trends` with sketched distinct counts, in one pass over the fact.
 
-    Exact distinct counts shuffle every distinct (month, order) pair; the sketches are
-    merged per task instead, so the shuffle carries one small sketch per month and task.
-    A sketch can be off by one at small counts (two values sharing a register), which
-    is a large relative error there; so a month whose estimate is below ``exact_below``
-    is counted exactly, over that month's rows only (its distinct values are few).
+    Exact distinct counts shuffle every distinct (month, order) pair; sketches are merged in
+    each task first, so the shuffle carries one per month and task.
     """
-    monthly = _order_month(fact).select("order_month", "order_number", "customer_key",
-                                        "quantity", "sales_amount")
-    estimated = monthly.groupBy("order_month").agg(
-        F.approx_count_distinct("order_number", rsd).cast("long").alias("approx_orders"),
-        F.approx_count_distinct("customer_key", rsd).cast("long").alias("approx_buyers"),
+    def distinct(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_bits)).cast("long")
+
+    return _order_month(fact).groupBy("order_month").agg(
+        distinct("order_number").alias("orders"),
+        distinct("customer_key").alias("buyers"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("sales_amount").cast("long").alias("sales"),
-    ).checkpoint(eager=True)
-    limit = F.lit(exact_below)
-    small = estimated.filter((F.col("approx_orders") < limit) | (F.col("approx_buyers") < limit)).select(
-        F.col("order_month").alias("__month"),
-        (F.col("approx_orders") < limit).alias("__exact_orders"),
-        (F.col("approx_buyers") < limit).alias("__exact_buyers"),
-    )
-    # one row per calendar month at most, so it is shipped whole to each task
-    rows = monthly.join(F.broadcast(small), monthly["order_month"].eqNullSafe(small["__month"]))
-    exact = rows.groupBy("__month").agg(
-        F.count_distinct(F.when(F.col("__exact_orders"), F.col("order_number"))).alias("__orders"),
-        F.count_distinct(F.when(F.col("__exact_buyers"), F.col("customer_key"))).alias("__buyers"),
-    )
-    out = estimated.join(exact, estimated["order_month"].eqNullSafe(exact["__month"]), "left")
-    return out.select(
-        "order_month",
-        F.when(F.col("approx_orders") < limit, F.col("__orders")).otherwise(F.col("approx_orders"))
-        .cast("long").alias("orders"),
-        F.when(F.col("approx_buyers") < limit, F.col("__buyers")).otherwise(F.col("approx_buyers"))
-        .cast("long").alias("buyers"),
-        "units",
-        "sales",
     )
 
 

@@ -44,9 +44,13 @@ class Warehouse:
     def table(self, layer: str, name: str) -> str:
         return f"{self.database(layer)}.{_check_name(name)}"
 
-    def new_version_path(self, layer: str, name: str) -> str:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{layer}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    def new_version_path(self, layer: str, name: str, version: str | None = None) -> str:
+        return f"{self.root}/{layer}/{name}/v={version or new_version()}"
+
+
+def new_version() -> str:
+    """A version name not used before; later ones sort after earlier ones."""
+    return f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
 def create_layers(spark: SparkSession, wh: Warehouse, layers, reset: bool = False) -> None:
@@ -64,8 +68,13 @@ def create_layers(spark: SparkSession, wh: Warehouse, layers, reset: bool = Fals
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
-    """Make catalog table ``name`` read the Parquet folder ``path``."""
-    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+    """Make catalog table ``name`` read the Parquet folder ``path``.
+
+    A table with the same column names and types is switched over in place, never dropped;
+    the catalog holds every column as nullable, whatever the DataFrame says.
+    """
+    columns = [(f.name, f.dataType) for f in schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
         return
@@ -83,15 +92,17 @@ def recreate_table(spark: SparkSession, wh: Warehouse, layer: str, name: str, sc
     return table
 
 
-def full_refresh(spark: SparkSession, wh: Warehouse, layer: str, name: str, df: DataFrame) -> int:
-    """Replace the contents of table ``name`` of ``layer`` with ``df``; returns rows written.
+def write_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new folder; returns its rows, counted while they are written."""
+    written = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(written.get["rows"])
 
-    The rows are counted while they are written (an observed metric, no second pass).
-    """
+
+def full_refresh(spark: SparkSession, wh: Warehouse, layer: str, name: str, df: DataFrame) -> int:
+    """Replace the contents of table ``name`` of ``layer`` with ``df``; returns rows written."""
     path = wh.new_version_path(layer, name)
-    written = Observation(f"refresh_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(written.get["rows"])
+    rows = write_version(df, path)
     point_table(spark, wh.table(layer, name), path, df.schema)
     return rows
 

@@ -117,3 +117,11 @@ def test_int_dates_match_a_format_parse_by_brute_force(spark):
     by_format = F.when(d.isNotNull() & (d != 0) & (F.length(d.cast("string")) == 8),
                        F.try_to_date(d.cast("string"), "yyyyMMdd"))
     assert df.filter(~F.equal_null(parse_int_date("d", "null"), by_format)).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["raise", "null"])
+def test_null_amount_over_zero_is_null_in_both_modes(spark, mode):
+    row = spark.createDataFrame([(None, 0, 0)], "s int, q int, p int")
+    s, q, p = repair_measures("s", "q", "p", on_error=mode)
+    got = row.select(s.alias("s"), q.alias("q"), p.alias("p")).first()
+    assert (got.q, got.p) == (None, None)

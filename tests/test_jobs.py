@@ -161,3 +161,45 @@ def test_rerun_after_a_failed_refresh_equals_a_clean_run(spark, scratch):
         published.fact_sales, published.dim_customers.rows, published.dim_products.rows,
         published.dim_customers.count, published.dim_products.count)
     assert report.agg(F.sum("lines")).first()[0] == published.fact_sales.count()
+
+
+def _published(spark, scratch):
+    wh = Warehouse(root=f"{scratch}/wh", prefix=f"t{uuid.uuid4().hex[:8]}")
+    jobs.refresh_warehouse(spark, wh, _extracts(spark, f"{scratch}/in"), AS_OF, "null")
+    return wh
+
+
+def _gold_rows(spark, wh):
+    return {n: sorted(map(str, spark.table(wh.table("gold", n)).collect())) for n in M.GOLD_OBJECTS}
+
+
+def test_failed_publish_keeps_the_whole_star_schema(spark, scratch, monkeypatch):
+    wh = _published(spark, scratch)
+    before = _gold_rows(spark, wh)
+    silver = spark.table(wh.table("silver", M.CUSTOMERS)).filter("cst_id <> 1")
+    jobs.full_refresh(spark, wh, "silver", M.CUSTOMERS, silver)
+    message = "made-up failure " + "x" * 5000
+    write = jobs.write_version
+
+    def failing(df, path):
+        if M.FACT_SALES in path:
+            raise OSError(message)
+        return write(df, path)
+
+    monkeypatch.setattr(jobs, "write_version", failing)
+    run = jobs.Run(AS_OF)
+    with pytest.raises(jobs.LoadError):
+        jobs.publish_gold(spark, wh, run)
+    assert _gold_rows(spark, wh) == before
+    assert [r.error for r in jobs.audit_rows(spark, wh, run).collect() if r.error] == [f"OSError: {message}"]
+
+
+def test_second_refresh_drops_no_table(spark, scratch, monkeypatch):
+    wh = _published(spark, scratch)
+    statements, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, q, *a, **k: statements.append(q) or sql(self, q, *a, **k))
+    run = jobs.Run(AS_OF)
+    jobs.load_silver(spark, wh, run, "null")
+    jobs.publish_gold(spark, wh, run)
+    assert any(q.startswith("ALTER TABLE") for q in statements)
+    assert not any(q.startswith("DROP") for q in statements)
