@@ -27,7 +27,8 @@ from strata.llm.tokens import default_tokenizer, word_ids
 
 #: Steps of the solver: knapsack tables, fills taken from each, and the most that one fill
 #: adds to a length's coverage.
-PRICINGS, FILLS, STEP = 120, 64, 0.25
+PRICINGS, FILLS, STEP = 120, 64, 0.05
+SCALES = (1.0, 0.5, 0.25, 0.125)
 
 Fill = tuple[int, ...]
 
@@ -40,7 +41,7 @@ def knapsack(value: np.ndarray, size: int) -> np.ndarray:
         fits = np.searchsorted(lengths, room, side="right")
         if fits:
             totals = best[room - lengths[:fits]] + worth[:fits]
-            i = int(totals.argmax())
+            i = fits - 1 - int(totals[::-1].argmax())  # the longest of equals
             best[room], pick[room] = totals[i], lengths[i]
     return pick
 
@@ -62,12 +63,13 @@ def fractional_fills(counts: np.ndarray, size: int) -> dict[Fill, float]:
         if not len(behind):
             break
         value = np.zeros(size + 1)
-        value[lengths] = lengths / 2
-        value[behind] = behind * (1 + 0.1 * np.exp(-2 * covered[behind]))
+        value[behind] = behind * (1 + np.exp(-4 * covered[behind]))
         pick = knapsack(value, size)
         order = np.lexsort((-behind, covered[behind]))
         for first in behind[order][:FILLS].tolist():
             fill = fill_with(first, pick, size)
+            if sum(fill) < size:
+                continue  # what leaves room is for the rounding
             kinds, times = np.unique(fill, return_counts=True)
             step = np.clip(1 - covered[kinds], 1e-3, STEP)
             amount = float((step * counts[kinds] / times).min())
@@ -107,16 +109,26 @@ def best_fit(counts: np.ndarray, size: int) -> list[tuple[Fill, int]]:
 
 
 def plan_fills(counts: np.ndarray, size: int) -> list[tuple[Fill, int]]:
-    """Fills and how many sequences have each; together they hold ``counts`` exactly."""
-    left = counts.copy()
-    plan = [((size,), int(left[size]))] if left[size] else []
-    left[size] = 0
-    for fill, amount in sorted(fractional_fills(left, size).items(), key=lambda x: (-x[1], x[0])):
+    """Fills and how many sequences have each; together they hold ``counts`` exactly.
+
+    The solution is rounded at several scales, and the plan with the fewest sequences stays.
+    """
+    whole = [((size,), int(counts[size]))] if counts[size] else []
+    rest = np.where(np.arange(size + 1) < size, counts, 0)
+    uses = sorted(fractional_fills(rest, size).items(), key=lambda x: (-x[1], x[0]))
+    plans = [whole + round_fills(rest, uses, scale, size) for scale in SCALES]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def round_fills(counts: np.ndarray, uses: list[tuple[Fill, float]], scale: float, size: int) -> list[tuple[Fill, int]]:
+    """Each fill ``scale`` times its use, rounded down, and what is left by best fit."""
+    left, plan = counts.copy(), []
+    for fill, amount in uses:
         kinds, times = np.unique(fill, return_counts=True)
-        whole = min(int(amount), int((left[kinds] // times).min()))
-        if whole:
-            left[kinds] -= whole * times
-            plan.append((fill, whole))
+        n = min(int(scale * amount), int((left[kinds] // times).min()))
+        if n:
+            left[kinds] -= n * times
+            plan.append((fill, n))
     return plan + best_fit(left, size)
 
 
