@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
@@ -40,8 +41,10 @@ def _parent(level: bytes, children: list[Node], start: int) -> Node:
     return Node(digest, start, children[-1].end if children else start, tuple(children))
 
 
+@lru_cache(maxsize=4)
 def merkle_tree(text: str) -> Node:
-    """The tree of a whole text, with the character range of every node."""
+    """The tree of a whole text, with the character range of every node. The last few are
+    kept, as a text is often compared with its neighbours in turn."""
     sections, at = [], 0
     for section in SECTION.split(text):
         paragraphs, first = [], at
