@@ -94,11 +94,13 @@ HOT_KEY_SHARE = 0.01
 HOT_KEY_SPREAD = 32
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows (Spark's frequent-items sketch: every
-    such key is found, a few others may be too). At most about ``1 / share`` keys."""
-    found = df.select(key.alias("k")).filter(F.col("k").isNotNull()).stat.freqItems(["k"], share).first()
-    return list(found[0]) if found and found[0] else []
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -> dict[str, list]:
+    """Per key column, in comparison form, the keys holding at least ``share`` of the rows, in
+    one pass (Spark's frequent-items sketch: every such key is found, a few others may be
+    too). At most about ``1 / share`` keys each; NULL is left out."""
+    # One-element lists, as the sketch takes no NULL.
+    found = df.select(*[F.array(key_expr(df, k)).alias(k) for k in keys]).stat.freqItems(list(keys), share).first()
+    return {k: [item[0] for item in items or [] if item[0] is not None] for k, items in zip(keys, found or [])}
 
 
 def _salted_join(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column,
@@ -134,6 +136,7 @@ def enrich(
     how: str = "left",
     broadcast_max_rows: int | None = None,
     lookup_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join attribute columns of ``lookup`` onto ``df`` where ``left_on`` matches ``right_on``.
 
@@ -145,12 +148,14 @@ def enrich(
     shuffling both sides; then, for a left or inner join, rows of ``df`` with a NULL
     key (which match nothing) and rows with a hot key (see :func:`hot_keys`) are spread
     over many partitions by a hash of the row, and the lookup rows of hot keys are
-    copied to each, so no key sends a large share of the rows to one task.
+    copied to each, so no key sends a large share of the rows to one task. ``hot`` names
+    the hot keys if the caller has found them already.
     """
     broadcast = fits_broadcast(lookup, broadcast_max_rows, lookup_rows)
     left_key, right_key = key_expr(df, left_on), key_expr(lookup, right_on)
     if broadcast is False and how in ("left", "inner"):
-        return _salted_join(df, lookup, left_key, right_key, how, hot_keys(df, left_key))
+        hot = hot_keys(df, [left_on]).get(left_on, []) if hot is None else hot
+        return _salted_join(df, lookup, left_key, right_key, how, hot)
     left = df.withColumn(_JOIN_KEY, left_key)
     right = lookup.withColumn(_JOIN_KEY, right_key)
     if broadcast:
@@ -166,6 +171,7 @@ def lookup_keys(
     surrogate: str,
     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
     dim_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Add ``dim``'s surrogate key to each fact row by its natural key.
 
@@ -175,7 +181,7 @@ def lookup_keys(
     """
     slim = dim.select(F.col(dim_key).alias("__dim_natural"), F.col(surrogate))
     return enrich(fact, slim, fact_key, "__dim_natural", "left",
-                  broadcast_max_rows, dim_rows).drop("__dim_natural")
+                  broadcast_max_rows, dim_rows, hot).drop("__dim_natural")
 
 
 def not_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column | str) -> DataFrame:

@@ -210,16 +210,18 @@ def check_silver_maintenance_spaces(silver: Layer) -> DataFrame:
 
 # ---- gold ---------------------------------------------------------------------------
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("copies").alias("row_count")).filter("row_count > 1")
+
+
 def check_customer_fanout(silver: Layer) -> DataFrame:
     """Customer ids that occur more than once once the ERP tables are joined on."""
-    joined = G.customers_with_erp(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
-    return Q.check_join_fanout(joined, F.col("cst_id"), "cst_id")
+    return _repeated(G.customer_countries(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101), "cst_id")
 
 
 def check_product_fanout(silver: Layer) -> DataFrame:
     """Product numbers with more than one current row once categories are joined on."""
-    catalog = G.current_catalog(silver.crm_prd_info, silver.erp_px_cat_g1v2)
-    return Q.check_join_fanout(catalog, match_key("prd_key"), "prd_key")
+    return _repeated(G.product_categories(silver.crm_prd_info, silver.erp_px_cat_g1v2), "prd_key")
 
 
 def product_fanout_sales_impact(silver: Layer) -> DataFrame:

@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.cleanse import prefer_source
+from strata.functions.cleanse import match_key, prefer_source
 from strata.operators.numbering import number_rows
 from strata.operators.relational import (
     DEFAULT_BROADCAST_MAX_ROWS,
     current_versions,
     enrich,
+    fits_broadcast,
+    hot_keys,
     lookup_keys,
 )
 from strata.plans import model as M
@@ -56,6 +58,33 @@ def customers_with_erp(customers: DataFrame, demographics: DataFrame, locations:
     return enrich(joined, loc, "cst_key", "loc_cid")
 
 
+def _repeats(df: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """How often each key, in match form, occurs with each combination of attributes."""
+    return df.groupBy(match_key(key).alias(f"{key}_match"), *attributes).agg(F.count(F.lit(1)).alias(f"{key}_rows"))
+
+
+def customer_countries(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """cst_id, cntry and copies: how many customer dimension rows have both.
+
+    Repeated ERP ids are counted per table and the counts multiplied, so their
+    combinations are never built.
+    """
+    demo = _repeats(demographics.withColumnRenamed("cid", "demo"), "demo")
+    loc = _repeats(locations.withColumnRenamed("cid", "loc"), "loc", "cntry")
+    key = match_key("cst_key")
+    joined = customers.join(demo, key == demo["demo_match"], "left").join(loc, key == loc["loc_match"], "left")
+    copies = F.coalesce("demo_rows", F.lit(1)) * F.coalesce("loc_rows", F.lit(1))
+    return joined.groupBy("cst_id", "cntry").agg(F.sum(copies).alias("copies"))
+
+
+def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """prd_key in match form, cat and copies: how many product dimension rows have both."""
+    cats = _repeats(categories, "id", "cat")
+    joined = current_versions(products, "prd_end_dt").join(cats, match_key("cat_id") == cats["id_match"], "left")
+    return joined.groupBy(match_key("prd_key").alias("prd_key"), "cat").agg(
+        F.sum(F.coalesce("id_rows", F.lit(1))).alias("copies"))
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension's business columns, before numbering."""
     joined = customers_with_erp(customers, demographics, locations)
@@ -120,12 +149,16 @@ def fact_sales(
     """Sales lines with the surrogate keys of their current product and their customer.
 
     The order date plays no part in choosing the product version. Orphans keep a NULL
-    key; a natural key repeated in a dimension multiplies the line.
+    key; a natural key repeated in a dimension multiplies the line. If a dimension is too
+    large to broadcast, the hot products and customers are found in one pass before both joins.
     """
+    sizes = (products.count, customers.count)
+    shuffled = any(fits_broadcast(sales, broadcast_max_rows, n) is False for n in sizes)
+    hot = hot_keys(sales, ["sls_prd_key", "sls_cust_id"]) if shuffled else {}
     with_product = lookup_keys(sales, products.rows, "sls_prd_key", "product_number",
-                               "product_key", broadcast_max_rows, products.count)
+                               "product_key", broadcast_max_rows, products.count, hot.get("sls_prd_key"))
     with_customer = lookup_keys(with_product, customers.rows, "sls_cust_id", "customer_id",
-                                "customer_key", broadcast_max_rows, customers.count)
+                                "customer_key", broadcast_max_rows, customers.count, hot.get("sls_cust_id"))
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

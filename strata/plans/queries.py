@@ -89,13 +89,29 @@ def current_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports ------------------------------------------------------------------------
 
 def sales_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return R.sales_by_country_category(
-        g.fact_sales, g.dim_customers.rows, g.dim_products.rows,
-        g.dim_customers.count, g.dim_products.count,
+    s = _silver(spark, folder)
+    return R.sales_by_country_category_unkeyed(
+        s.crm_sales_details,
+        G.customer_countries(s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101),
+        G.product_categories(s.crm_prd_info, s.erp_px_cat_g1v2),
     )
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return R.customer_retention(silver.crm_sales_details, silver.crm_cust_info)
+
+
+def gross_margin(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return R.gross_margin(silver.crm_sales_details, silver.crm_prd_info)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return R.products_bought_together(silver.crm_sales_details, silver.crm_prd_info)
+
+
 def customer_behavior(spark: SparkSession, folder: str) -> DataFrame:
     g = _gold(spark, folder)
     return R.customer_behavior(g.fact_sales, g.dim_customers.rows, g.dim_customers.count)

@@ -475,6 +475,40 @@ CHECK_FACT_ORPHANS_SQL = f"WITH {_GOLD_CTES} SELECT * FROM g_fact_sales WHERE pr
 CHECK_FACT_CUSTOMER_ORPHANS_SQL = f"WITH {_GOLD_CTES} SELECT * FROM g_fact_sales WHERE customer_key IS NULL"
 
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH {_GOLD_CTES},
+o AS (SELECT d.customer_id, f.order_number, date_trunc('month', f.order_date)::DATE AS m
+      FROM g_fact_sales f JOIN g_dim_customers d USING (customer_key) WHERE f.order_date IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM o GROUP BY 1),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, m)::INTEGER AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT order_number) AS orders,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention
+FROM o JOIN c USING (customer_id) JOIN z USING (cohort_month) GROUP BY cohort_month, m"""
+
+GROSS_MARGIN_SQL = f"""
+WITH {_SILVER_CTES},
+l AS (SELECT row_number() OVER () AS line, * FROM s_sales),
+v AS (SELECT l.line, p.prd_line, p.prd_cost, row_number() OVER (PARTITION BY l.line ORDER BY p.prd_start_dt DESC,
+             p.prd_id DESC NULLS LAST, p.prd_cost DESC NULLS LAST, p.prd_line DESC NULLS LAST) AS nth
+      FROM l JOIN s_products p ON {_K.format("l.sls_prd_key")} = {_K.format("p.prd_key")}
+                              AND p.prd_start_dt <= l.sls_order_dt)
+SELECT date_trunc('month', sls_order_dt)::DATE AS order_month, prd_line AS product_line, count(*) AS lines,
+       sum(sls_sales) AS sales, sum(sls_quantity::BIGINT * prd_cost) AS cost,
+       sum(sls_sales) - sum(sls_quantity::BIGINT * prd_cost) AS margin
+FROM l LEFT JOIN (SELECT * FROM v WHERE nth = 1) USING (line) GROUP BY 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_GOLD_CTES},
+i AS MATERIALIZED (SELECT DISTINCT f.order_number AS o, {_K.format("d.product_number")} AS p
+      FROM g_fact_sales f JOIN g_dim_products d USING (product_key) WHERE f.order_number IS NOT NULL),
+s AS (SELECT p, count(*) AS n FROM i GROUP BY 1),
+t AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+      FROM i a JOIN i b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders * (SELECT count(DISTINCT o) FROM i) / (a.n * b.n) AS lift
+FROM t JOIN s a ON a.p = product_a JOIN s b ON b.p = product_b"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
@@ -489,6 +523,9 @@ REFERENCE_SQL: dict[str, str] = {
     "current_product_catalog": CURRENT_PRODUCT_CATALOG_SQL,
     "sales_by_country_category": SALES_BY_COUNTRY_CATEGORY_SQL,
     "customer_behavior": CUSTOMER_BEHAVIOR_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "gross_margin": GROSS_MARGIN_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "product_performance": PRODUCT_PERFORMANCE_SQL,
     "sales_trends": SALES_TRENDS_SQL,
     "check_bronze_customer_ids": CHECK_BRONZE_CUSTOMER_IDS_SQL,

@@ -1,5 +1,8 @@
-"""Sales reports over the gold star schema: customer behaviour, product performance,
-monthly trends, and sales by country and category.
+"""Sales reports: customer behaviour, product performance, monthly trends, sales by country
+and category, customer retention, gross margin, and products bought together.
+
+Reports that show surrogate keys read the gold star schema. The others read silver tables,
+as numbering the dimensions would change nothing in them.
 
 Every report aggregates the fact first (partial aggregation in each task, so a hot
 customer or product costs no more than any other) and only then joins the
@@ -8,10 +11,11 @@ dimension attributes onto the much smaller aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast
+from strata.functions.cleanse import match_key
+from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions
 
 # Sketches of 2**16 registers: the relative error of a distinct count is about 0.4%, and
 # small counts are kept exactly.
@@ -120,3 +124,83 @@ def sales_by_country_category(
         F.sum("lines").cast("long").alias("lines"),
         F.sum("total_sales").cast("long").alias("total_sales"),
     )
+
+
+def sales_by_country_category_unkeyed(sales: DataFrame, countries: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`sales_by_country_category` from silver sales, without building the star schema.
+
+    ``countries`` and ``categories`` say how many dimension rows each customer has per
+    country and each product number per category (see :mod:`strata.plans.gold`). Sales are
+    first reduced to one row per customer and product, and weighted by those counts.
+    """
+    pairs = sales.groupBy("sls_cust_id", match_key("sls_prd_key").alias("number")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
+    c, p = countries.withColumnRenamed("copies", "c_rows"), categories.withColumnRenamed("copies", "p_rows")
+    joined = pairs.join(c, pairs["sls_cust_id"] == c["cst_id"], "left").join(p, F.col("number") == p["prd_key"], "left")
+    copies = F.coalesce("c_rows", F.lit(1)) * F.coalesce("p_rows", F.lit(1))
+    return joined.groupBy(F.col("cntry").alias("country"), F.col("cat").alias("category")).agg(
+        F.sum(F.col("lines") * copies).alias("lines"), F.sum(F.col("sales") * copies).alias("total_sales"))
+
+
+def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later one.
+
+    Reads silver sales lines with an order date and a known customer. ``orders`` counts
+    distinct order numbers, so repeated lines change nothing.
+    """
+    month = F.trunc("sls_order_dt", "month")
+    dated = sales.select("sls_cust_id", month.alias("month"), "sls_ord_num").filter("month is not null").distinct()
+    orders = dated.join(customers, dated["sls_cust_id"] == customers["cst_id"], "left_semi")
+    first = orders.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = orders.join(first, "sls_cust_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count_distinct("sls_cust_id").alias("customers"), F.count_distinct("sls_ord_num").alias("orders"))
+    # Everybody of a cohort orders in its first month.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers", "orders",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+def gross_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per month and product line, at the cost valid on the order date.
+
+    Silver sales are first summed per product number and day. Those days and the starts of
+    the product's versions then lie in one timeline, where each day takes the last version
+    started; a product's timeline has at most two rows a day, however many lines it sold.
+    Lines before any version, or without a product or date, have no product line and cost.
+    """
+    days = sales.groupBy(match_key("sls_prd_key").alias("number"), F.col("sls_order_dt").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"), F.sum("sls_quantity").alias("units"))
+    versions = products.filter("prd_key is not null and prd_start_dt is not null").groupBy(
+        match_key("prd_key").alias("number"), F.col("prd_start_dt").alias("day")).agg(
+        F.max(F.struct("prd_id", "prd_cost", "prd_line")).alias("version"))
+    timeline = Window.partitionBy("number").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = days.filter("number is not null").unionByName(versions, allowMissingColumns=True).withColumn(
+        "version", F.last("version", ignorenulls=True).over(timeline)).filter("lines is not null")
+    dated = known.unionByName(days.filter("number is null"), allowMissingColumns=True)
+    return dated.groupBy(F.trunc("day", "month").alias("order_month"),
+                         F.col("version.prd_line").alias("product_line")).agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales"),
+        F.sum(F.col("units") * F.col("version.prd_cost")).alias("cost"),
+    ).withColumn("margin", F.col("sales") - F.col("cost"))
+
+
+def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of current products that occur in the same order, and how much more often than chance.
+
+    Reads silver tables. ``lift`` is 1 where two products meet as often as if orders were
+    filled independently. Repeated lines and product versions change nothing.
+    """
+    current = current_versions(products, "prd_end_dt").select(match_key("prd_key").alias("product"))
+    items = sales.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).filter(
+        "order is not null").distinct().join(current, "product", "left_semi")
+    pairs = items.withColumnRenamed("product", "product_a").join(
+        items.withColumnRenamed("product", "product_b"), "order").filter("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    single = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    n = items.agg(F.count_distinct("order")).scalar()
+    return (pairs.join(single.toDF("product_a", "orders_a"), "product_a")
+            .join(single.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
