@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import repair_measures, trim_text
-from strata.operators.relational import count_by, key_expr, not_in
+from strata.operators.relational import count_by, not_in
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
@@ -21,15 +21,47 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], name: str = "row_count
     return count_by(df, list(keys), name).filter((F.col(name) > 1) | any_null)
 
 
+def padded(c: str) -> Column:
+    """Text that differs from its trimmed form (U+0020 only); NULL passes, as in every rule."""
+    return F.col(c) != trim_text(c)
+
+
+def missing_or_negative(c: str) -> Column:
+    return F.col(c).isNull() | (F.col(c) < 0)
+
+
+def wrong_int_date(c: str, lo: int = 19000101, hi: int = 20500101) -> Column:
+    """``yyyyMMdd`` integers that are <= 0, not 8 characters long, or outside ``[lo, hi]``."""
+    v = F.col(c)
+    return (v <= 0) | (F.length(v.cast("string")) != 8) | (v > hi) | (v < lo)
+
+
+def suspect_measures(amount: str, qty: str, price: str) -> Column:
+    """Measures that are NULL, <= 0 or inconsistent."""
+    s, q, p = F.col(amount), F.col(qty), F.col(price)
+    return (F.coalesce(wrong_amount(amount, qty, price), F.lit(False))
+            | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0))
+
+
+def wrong_amount(amount: str, qty: str, price: str) -> Column:
+    s, q, p = (F.col(x).cast("long") for x in (amount, qty, price))
+    return s != q * p
+
+
+def wrong_key_format(c: str, length: int, bad_prefix: str) -> Column:
+    v = F.col(c)
+    return F.upper(v).startswith(bad_prefix.upper()) | (F.length(F.rtrim(v)) != length)
+
+
 def check_whitespace(df: DataFrame, c: str, distinct: bool = False) -> DataFrame:
     """Values that differ from their trimmed form (U+0020 only), compared exactly."""
-    out = df.filter(F.col(c).isNotNull() & (F.col(c) != trim_text(c))).select(c)
+    out = df.filter(padded(c)).select(c)
     return out.distinct() if distinct else out
 
 
 def check_non_negative(df: DataFrame, c: str) -> DataFrame:
     """Negative or NULL values; zero passes."""
-    return df.filter(F.col(c).isNull() | (F.col(c) < 0)).select(c)
+    return df.filter(missing_or_negative(c)).select(c)
 
 
 def check_date_order(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -43,9 +75,7 @@ def check_int_date(df: DataFrame, c: str, lo: int = 19000101, hi: int = 20500101
     A NULL passes; zero is shown as NULL. Whether the value spells a real date plays
     no part.
     """
-    v = F.col(c)
-    bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v > hi) | (v < lo)
-    return df.filter(bad).select(F.nullif(v, F.lit(0)).alias(c))
+    return df.filter(wrong_int_date(c, lo, hi)).select(F.nullif(F.col(c), F.lit(0)).alias(c))
 
 
 def check_date_range(df: DataFrame, c: str, lo, hi) -> DataFrame:
@@ -56,15 +86,9 @@ def check_date_range(df: DataFrame, c: str, lo, hi) -> DataFrame:
 
 def preview_repairs(df: DataFrame, amount: str, qty: str, price: str, on_error="null") -> DataFrame:
     """Rows whose raw measures are NULL, <= 0 or inconsistent, shown repaired, sorted by them."""
-    s, q, p = F.col(amount), F.col(qty), F.col(price)
-    suspect = (
-        F.coalesce(s.cast("long") != q.cast("long") * p.cast("long"), F.lit(False))
-        | s.isNull() | q.isNull() | p.isNull()
-        | (s <= 0) | (q <= 0) | (p <= 0)
-    )
     new_s, new_q, new_p = repair_measures(amount, qty, price, on_error)
     return (
-        df.filter(suspect)
+        df.filter(suspect_measures(amount, qty, price))
         .select(new_s.alias(amount), new_q.alias(qty), new_p.alias(price))
         .orderBy(F.col(amount).asc_nulls_first(), F.col(qty).asc_nulls_first(),
                  F.col(price).asc_nulls_first())
@@ -73,8 +97,7 @@ def preview_repairs(df: DataFrame, amount: str, qty: str, price: str, on_error="
 
 def check_amount(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Rows where amount differs from quantity times price; any NULL passes."""
-    s, q, p = (F.col(x).cast("long") for x in (amount, qty, price))
-    return df.filter(s != q * p)
+    return df.filter(wrong_amount(amount, qty, price))
 
 
 def preview_mapping(df: DataFrame, c: str, rule: Callable[[Column], Column], name: str) -> DataFrame:
@@ -85,9 +108,7 @@ def preview_mapping(df: DataFrame, c: str, rule: Callable[[Column], Column], nam
 def check_key_format(df: DataFrame, c: str, length: int, bad_prefix: str) -> DataFrame:
     """Keys that start with ``bad_prefix`` (any case) or whose length, ignoring trailing
     spaces, is not ``length``. NULL passes."""
-    v = F.col(c)
-    bad = F.upper(v).startswith(bad_prefix.upper()) | (F.length(F.rtrim(v)) != length)
-    return df.filter(bad).select(c)
+    return df.filter(wrong_key_format(c, length, bad_prefix)).select(c)
 
 
 def check_references(df: DataFrame, key: Column | str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -108,16 +129,6 @@ def check_key_coverage(left: DataFrame, left_key: str, right: DataFrame, right_k
     return unused.unionByName(unknown)
 
 
-def check_join_fanout(joined: DataFrame, key: Column, name: str, count_name: str = "row_count") -> DataFrame:
-    """Keys that occur more than once after enrichment; a single NULL is not reported."""
-    return count_by(joined, [key.alias(name)], count_name).filter(F.col(count_name) > 1)
-
-
 def check_orphans(fact: DataFrame, key: str) -> DataFrame:
     """Fact rows that found no dimension row (NULL surrogate key)."""
     return fact.filter(F.col(key).isNull())
-
-
-def key_of(df: DataFrame, c: str) -> Column:
-    """Grouping form of a key column (see :func:`strata.operators.relational.key_expr`)."""
-    return key_expr(df, c)

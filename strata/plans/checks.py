@@ -8,11 +8,13 @@ to read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import (
@@ -352,27 +354,84 @@ ALL_CHECKS: list[Check] = [
 ]
 
 
+# The checks that a loaded warehouse should pass.
+STORED_CHECKS = {
+    "check_silver_customer_ids", "check_silver_first_name_spaces", "check_silver_last_name_spaces",
+    "check_silver_product_ids", "check_silver_product_name_spaces", "check_silver_product_cost",
+    "check_silver_product_dates", "check_silver_sales_amount", "check_location_key_format",
+    "check_silver_unused_categories", "check_silver_maintenance_spaces", "check_customer_fanout",
+    "check_product_fanout", "check_fact_orphans", "check_fact_customer_orphans",
+}
+
+
+def row_rules() -> dict[str, tuple[str, str, Column]]:
+    """Checks that judge each row alone: layer, table and the condition of a violation."""
+    b, s = "bronze", "silver"
+    return {
+        "check_bronze_first_name_spaces": (b, M.CUSTOMERS, Q.padded("cst_firstname")),
+        "check_bronze_last_name_spaces": (b, M.CUSTOMERS, Q.padded("cst_lastname")),
+        "check_bronze_product_name_spaces": (b, M.PRODUCTS, Q.padded("prd_nm")),
+        "check_bronze_product_cost": (b, M.PRODUCTS, Q.missing_or_negative("prd_cost")),
+        "check_bronze_product_dates": (b, M.PRODUCTS, F.col("prd_end_dt") < F.col("prd_start_dt")),
+        "check_bronze_due_dates": (b, M.SALES, Q.wrong_int_date("sls_due_dt")),
+        "check_bronze_order_dates": (b, M.SALES, Q.wrong_int_date("sls_order_dt")),
+        "check_bronze_ship_dates": (b, M.SALES, Q.wrong_int_date("sls_ship_dt")),
+        "preview_sales_repairs": (b, M.SALES, Q.suspect_measures("sls_sales", "sls_quantity", "sls_price")),
+        "check_silver_first_name_spaces": (s, M.CUSTOMERS, Q.padded("cst_firstname")),
+        "check_silver_last_name_spaces": (s, M.CUSTOMERS, Q.padded("cst_lastname")),
+        "check_silver_product_name_spaces": (s, M.PRODUCTS, Q.padded("prd_nm")),
+        "check_silver_product_cost": (s, M.PRODUCTS, Q.missing_or_negative("prd_cost")),
+        "check_silver_product_dates": (s, M.PRODUCTS, F.col("prd_end_dt") < F.col("prd_start_dt")),
+        "check_silver_sales_amount": (s, M.SALES, Q.wrong_amount("sls_sales", "sls_quantity", "sls_price")),
+        "check_silver_sales_date_order": (s, M.SALES, (F.col("sls_order_dt") > F.col("sls_ship_dt"))
+                                          | (F.col("sls_order_dt") > F.col("sls_due_dt"))),
+        "check_location_key_format": (s, M.LOCATIONS, Q.wrong_key_format("cid", 10, M.ERP_ID_PREFIX)),
+    }
+
+
+def count_found(checks: list[Check], layers: Mapping[str, Layer], run: Callable[[Check], DataFrame]) -> DataFrame:
+    """check_name, layer, kind and rows found. Checks that judge rows alone share one
+    aggregate per table; ``run`` gives the rows that any other check finds."""
+    def row(check: Check, rows: Column) -> Column:
+        return F.struct(F.lit(check.name).alias("check_name"), F.lit(check.layer).alias("layer"),
+                        F.lit(check.kind).alias("kind"), rows.alias("rows"))
+
+    rules, shared, parts = row_rules(), defaultdict(list), []
+    for check in checks:
+        if check.name in rules:
+            layer, table, broken = rules[check.name]
+            shared[layer, table].append(row(check, F.count_if(broken)))
+        else:
+            parts.append(run(check).agg(F.array(row(check, F.count(F.lit(1)))).alias("found")))
+    for (layer, table), rows in shared.items():
+        parts.append(layers[layer].table(table).agg(F.array(*rows).alias("found")))
+    return reduce(DataFrame.union, parts).select(F.inline("found"))
+
+
 def quality_report(bronze: Layer, silver: Layer, gold_model: Callable[[], Gold], as_of: datetime) -> DataFrame:
     """One row per check: its name, layer, kind, the rows it found and whether it passed.
 
-    All counts are computed in a single Spark job: each check contributes a one-row
-    aggregate and the rows are unioned, so scans and shuffles shared between checks
-    can be reused. ``passed`` is NULL for profiles and previews, which are read, not
-    judged.
+    ``passed`` is NULL for profiles and previews, which are read, not judged. Reference
+    checks look for NULL keys, and the gold model numbers its dimensions, in jobs of their
+    own while the report is put together; all counts are then one job.
     """
-    parts = []
-    for check in ALL_CHECKS:
-        found = check.run(bronze, silver, gold_model, as_of)
-        rows = found.agg(F.count(F.lit(1)).alias("rows"))
-        passed = (F.col("rows") == 0) if check.kind == "violation" else F.lit(None).cast("boolean")
-        parts.append(rows.select(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.layer).alias("layer"),
-            F.lit(check.kind).alias("kind"),
-            F.col("rows").cast("long").alias("rows"),
-            passed.alias("passed"),
-        ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    found = count_found(ALL_CHECKS, {"bronze": bronze, "silver": silver},
+                        lambda check: check.run(bronze, silver, gold_model, as_of))
+    return found.withColumn("passed", F.when(F.col("kind") == "violation", F.col("rows") == 0))
+
+
+def check_stored(silver: Layer, gold_model: Gold) -> DataFrame:
+    """Violations per silver and gold check of stored tables, as they are: layer, check_name
+    and violations. A fact row whose key the stored dimension lacks is an orphan, too."""
+    orphans = {"check_fact_orphans": ("product_key", gold_model.dim_products),
+               "check_fact_customer_orphans": ("customer_key", gold_model.dim_customers)}
+
+    def run(check: Check) -> DataFrame:
+        if check.name in orphans:
+            key, dim = orphans[check.name]
+            return gold_model.fact_sales.join(dim.rows.select(key), key, "left_anti")
+        return check.run(None, silver, None, None)
+
+    checks = [c for c in ALL_CHECKS if c.name in STORED_CHECKS]
+    return count_found(checks, {"silver": silver}, run).select(
+        "layer", "check_name", F.col("rows").alias("violations"))

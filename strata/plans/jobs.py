@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 
 from strata.functions.cleanse import OnError
 from strata.plans import model as M
+from strata.plans.checks import check_stored
 from strata.plans.silver import clean_table
 from strata.plans.gold import Dimension
 from strata.plans.warehouse import Gold, Layer, build_gold
-from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, read_extract, reject_reason
+from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, parse_lines, read_extract, reject_reason
 from strata.sources.tables import (
     Warehouse,
     point_table,
@@ -138,13 +139,27 @@ def adopt_bronze(spark: SparkSession, wh: Warehouse, paths: Mapping[str, str],
         point_table(spark, wh.table("bronze", name), path, schemas[name])
 
 
+def _quarantine(spark: SparkSession, wh: Warehouse, run: Run, rejected: DataFrame) -> None:
+    path, table = f"{wh.root}/{META}/{QUARANTINE_TABLE}", wh.table(META, QUARANTINE_TABLE)
+    rejected.select(F.lit(run.run_id).alias("run_id"), "*").write.mode("append").parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=QUARANTINE_SCHEMA)
+
+
 def _load_extract(spark: SparkSession, wh: Warehouse, run: Run, name: str, path: str,
                   schema: T.StructType, counts: dict) -> int:
-    """Parse one extract once, writing loadable and rejected rows side by side."""
-    version = wh.new_version_path("bronze", name)
     parsed = read_extract(spark, path, schema)
     reason = reject_reason(parsed, schema, M.TEXT_WIDTH)
-    tagged = parsed.withColumn(REJECT_REASON, reason).withColumn(
+    return _load_parsed(spark, wh, run, name, parsed.withColumn(REJECT_REASON, reason), schema, counts)
+
+
+def _load_parsed(spark: SparkSession, wh: Warehouse, run: Run, name: str, parsed: DataFrame,
+                 schema: T.StructType, counts: dict) -> int:
+    """Write loadable and rejected rows side by side in one pass, then switch the table over."""
+    version = wh.new_version_path("bronze", name)
+    tagged = parsed.withColumn(
         "load_status", F.when(F.col(REJECT_REASON).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     )
     seen = Observation(f"extract_{name}_{uuid.uuid4().hex[:8]}")
@@ -157,15 +172,8 @@ def _load_extract(spark: SparkSession, wh: Warehouse, run: Run, name: str, path:
     if rejected:
         kept = spark.read.parquet(f"{version}/load_status=rejected")
         record = F.coalesce(F.col(CORRUPT_RECORD), F.to_json(F.struct(*[c.name for c in schema.fields])))
-        (kept.select(F.lit(run.run_id).alias("run_id"), F.lit(name).alias("table_name"),
-                     F.col(REJECT_REASON).alias("reason"), record.alias("record"))
-         .write.mode("append").parquet(f"{wh.root}/{META}/{QUARANTINE_TABLE}"))
-        qt = wh.table(META, QUARANTINE_TABLE)
-        if not spark.catalog.tableExists(qt):
-            spark.catalog.createTable(qt, path=f"{wh.root}/{META}/{QUARANTINE_TABLE}",
-                                      source="parquet", schema=QUARANTINE_SCHEMA)
-        else:
-            spark.catalog.refreshTable(qt)
+        _quarantine(spark, wh, run, kept.select(F.lit(name).alias("table_name"), F.col(REJECT_REASON).alias("reason"),
+                                                record.alias("record")))
     point_table(spark, wh.table("bronze", name), loaded_path, schema)
     counts[name] = (read, read - rejected, rejected)
     return read - rejected
@@ -194,6 +202,26 @@ def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str],
     )
 
 
+def load_bronze_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, run: Run) -> DataFrame:
+    """Refresh the six bronze tables from raw lines (``table_name``, ``line``), without headers.
+
+    Every line is either loaded or quarantined. Returns the run's quarantine: table_name,
+    reason (see :func:`strata.sources.extracts.parse_lines`; ``table`` if the line names none
+    of the six) and line, its whole text.
+    """
+    create_layers(spark, wh, ("bronze", META))
+    counts: dict[str, tuple[int, int, int]] = {}
+    for name, schema in M.BRONZE_SCHEMAS.items():
+        parsed = parse_lines(lines.filter(F.col("table_name") == name), schema, M.TEXT_WIDTH)
+        _timed_load(spark, wh, run, "bronze", name,
+                    lambda n=name, p=parsed, s=schema: _load_parsed(spark, wh, run, n, p, s, counts))
+    other = lines.filter(~F.coalesce(F.col("table_name").isin(*M.SOURCE_TABLES), F.lit(False)))
+    _quarantine(spark, wh, run, other.select("table_name", F.lit("table").alias("reason"), F.col("line").alias("record")))
+    _raise_failures(run, "bronze load")
+    return spark.table(wh.table(META, QUARANTINE_TABLE)).filter(F.col("run_id") == run.run_id).select(
+        "table_name", "reason", F.col("record").alias("line"))
+
+
 # ---- silver -------------------------------------------------------------------------
 
 def load_silver(spark: SparkSession, wh: Warehouse, run: Run, on_error: OnError = "raise") -> DataFrame:
@@ -269,6 +297,11 @@ def read_gold(spark: SparkSession, wh: Warehouse) -> Gold:
     )
 
 
+def check_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Violations per quality check of the stored silver and gold tables."""
+    return check_stored(read_silver_snapshot(spark, wh), read_gold(spark, wh))
+
+
 def layer_counts(spark: SparkSession, wh: Warehouse, tables: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """Rows each stored table holds, read from the tables themselves."""
     parts = [

@@ -8,6 +8,8 @@ and ``on_error="null"``, so a rerun over the same files gives the same rows.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import checks as C
@@ -16,7 +18,6 @@ from strata.plans import model as M
 from strata.plans import reports as R
 from strata.plans import silver as S
 from strata.plans.warehouse import Gold, Layer, build_gold, cleanse, read_parquet_layer
-from strata.session import checkpoint_dir
 
 AS_OF = M.PINNED_AS_OF
 ON_ERROR = "null"
@@ -313,20 +314,6 @@ def check_silver_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bronze, silver and gold check in one job, one row per check.
-
-    The silver layer is cleansed once and checkpointed to the shared checkpoint folder,
-    so the many checks that read it do not each recompute the cleansing.
-    """
-    checkpoint_dir(spark)
-    bronze = _bronze(spark, folder)
-    silver = Layer(**{name: df.checkpoint(eager=True)
-                      for name, df in cleanse(bronze, AS_OF, ON_ERROR).items()})
-    cache: list[Gold] = []
-
-    def gold_model() -> Gold:
-        if not cache:
-            cache.append(build_gold(silver))
-        return cache[0]
-
-    return C.quality_report(bronze, silver, gold_model, AS_OF)
+    """Every bronze, silver and gold check, one row per check."""
+    bronze, silver = _layers(spark, folder)
+    return C.quality_report(bronze, silver, cache(lambda: build_gold(silver)), AS_OF)

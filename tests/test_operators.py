@@ -188,7 +188,7 @@ def test_shuffled_lookup_salts_hot_keys_and_keeps_every_pair(spark):
     rows = [("hot", i) for i in range(2000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, 1)]
     facts = spark.createDataFrame(rows, "k string, n int").repartition(5)
     dims = spark.createDataFrame([("HOT", 1), ("hot ", 2), ("k1", 3), ("k7", 4)], "dk string, v int")
-    assert "HOT" in hot_keys(facts, F.upper(F.rtrim("k")))
+    assert "HOT" in hot_keys(facts, ["k"])["k"]
     salted = enrich(facts, dims, "k", "dk", broadcast_max_rows=0)
     plain = enrich(facts, dims, "k", "dk", broadcast_max_rows=100)
     want = sorted(map(tuple, plain.select("k", "n", "v").collect()), key=str)
