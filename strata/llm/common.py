@@ -67,15 +67,17 @@ def ascii_lower(c: Column) -> Column:
     return F.translate(c, UPPER, LOWER)
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in the first column of ``kept``; of rows that repeat an id,
-    one stays. Both sides meet by id, so each text moves once."""
-    def keyed(df: DataFrame, id_name: str) -> DataFrame:
-        return df.withColumns({"__key": F.coalesce(F.col(id_name).cast("string"), F.lit("")),
-                               "__none": F.col(id_name).isNull()})
-
-    ids = keyed(kept, kept.columns[0]).select("__key", "__none").distinct()
-    joined = keyed(docs, id_col).join(ids, ["__key", "__none"], "left_semi")
-    copies = Window.partitionBy("__key", "__none").orderBy("__key")
-    nth = joined.withColumn("__nth", F.row_number().over(copies))
+def row_key(id_col: Column, text_col: Column) -> Column:
+    """A key of a row's id and text, the same for repeated rows only. A null text is an empty one."""
+    text = F.coalesce(text_col, F.lit(""))
+    parts = [F.xxhash64(text), F.octet_length(text), id_col]  # a null id leaves its part out
+    return F.concat_ws(":", *[c.cast("string") for c in parts])
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows of ``docs`` whose :func:`row_key` is in ``kept`` (one column, ``key``); of rows that
+    repeat both id and text, one stays. Both sides meet by key, so each text moves once."""
+    joined = docs.withColumn("__key", row_key(docs[id_col], docs[text_col])).join(
+        kept.select(F.col("key").alias("__key")).distinct(), "__key", "left_semi")
+    nth = joined.withColumn("__nth", F.row_number().over(Window.partitionBy("__key").orderBy("__key")))
     return nth.filter("__nth = 1").select(*docs.columns)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import keep_ids, map_rows, text_rows, written
+from strata.llm.common import keep_rows, map_rows, row_key, text_rows, written
 
 #: A cut falls after 8 bytes whose hash has this many leading zero bits: about every 2 KB.
 CUT_BITS = 11
@@ -51,15 +51,16 @@ def _digest(chunk: bytes, size: int) -> bytes:
 
 
 def recipes(docs: DataFrame, digest_bytes: int) -> DataFrame:
-    """doc_id, text_sha256 and the recipe (its chunks' digests, joined in order)."""
+    """doc_id, key (of the row), text_sha256 and the recipe (its chunks' digests, joined in order)."""
     def rows(cols: list) -> Iterator[tuple]:
-        for doc_id, text in zip(*cols):
+        for doc_id, text, key in zip(*cols):
             data = normalised(text)
             recipe = b"".join(_digest(c, digest_bytes) for c in chunks_of(data))
-            yield doc_id, hashlib.sha256(data).hexdigest(), recipe
+            yield doc_id, key, hashlib.sha256(data).hexdigest(), recipe
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs, rows, f"doc_id {kind}, text_sha256 string, recipe binary")
+    keyed = docs.withColumn("key", row_key(docs["doc_id"], docs["text"]))
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    return map_rows(keyed, rows, f"doc_id {kind}, key string, text_sha256 string, recipe binary")
 
 
 def _digests_are_unique(docs: DataFrame, digest_bytes: int) -> bool:
@@ -77,15 +78,8 @@ def _digests_are_unique(docs: DataFrame, digest_bytes: int) -> bool:
     return shared.isEmpty()
 
 
-def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 digest_bytes: int = 16) -> DataFrame:
-    """One row per document with its group of equal texts (letters A to Z in any case).
-
-    Returns doc_id, keep_id (largest id of the group), group_size, kept and text_sha256 of the
-    lower-cased text. A null text is an empty one, and all empty texts are equal. Of rows that
-    repeat the largest id, exactly one is kept; a null id ranks lowest. An empty table gives no
-    rows, and other columns are ignored.
-    """
+def _groups(docs: DataFrame, id_col: str, text_col: str, digest_bytes: int) -> DataFrame:
+    """The columns of :func:`exact_groups`, and each row's key."""
     texts = text_rows(docs, id_col, text_col)
     while not _digests_are_unique(texts, digest_bytes):
         digest_bytes *= 2
@@ -95,10 +89,23 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
     return rows.join(groups, "recipe").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "key")
+
+
+def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 digest_bytes: int = 16) -> DataFrame:
+    """One row per document with its group of equal texts (letters A to Z in any case).
+
+    Returns doc_id, keep_id (largest id of the group), group_size, kept and text_sha256 of the
+    lower-cased text. A null text is an empty one, and all empty texts are equal. Of rows that
+    repeat the largest id, exactly one is kept; a null id ranks lowest. An empty table gives no
+    rows, and other columns are ignored.
+    """
+    return _groups(docs, id_col, text_col, digest_bytes).drop("key")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns as they were."""
-    groups = exact_groups(docs, id_col, text_col)
-    return keep_ids(docs, groups.filter("kept").select("doc_id"), id_col)
+    """``docs`` with one row for each distinct text, all columns as they were. Different texts
+    under one id all stay."""
+    kept = _groups(docs, id_col, text_col, 16).filter("kept")
+    return keep_rows(docs, kept.select("key"), id_col, text_col)

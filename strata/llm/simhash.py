@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import keep_ids, map_rows, text_rows, written
+from strata.llm.common import keep_rows, map_rows, row_key, text_rows, written
 from strata.llm.components import connected_components
 
 HASH_SEED = 42
@@ -46,15 +46,15 @@ def simhash(text: str, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """doc_id and its fingerprint as a signed 64-bit integer."""
+    """doc_id, key (of the row) and the fingerprint as a signed 64-bit integer."""
     def rows(cols: list) -> Iterator[tuple]:
-        for doc_id, text in zip(*cols):
-            value = simhash(text, shingle_words)
-            yield doc_id, value - (value >> 63 << 64)
+        for doc_id, text, key in zip(*cols):
+            yield doc_id, key, _signed(simhash(text, shingle_words))
 
     texts = text_rows(docs, id_col, text_col)
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return map_rows(texts, rows, f"doc_id {kind}, fingerprint bigint")
+    keyed = texts.withColumn("key", row_key(texts["doc_id"], texts["text"]))
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    return map_rows(keyed, rows, f"doc_id {kind}, key string, fingerprint bigint")
 
 
 def _signed(value: int) -> int:
@@ -82,6 +82,20 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return lists.select(F.array_min("found").alias("b"), F.explode("found").alias("a"))
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str,
+            text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id and fingerprint; and each fingerprint with ``first``, the row of its
+    group with the smallest id."""
+    prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    labels = connected_components(near_links(prints, max_bits))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    labelled = written(first.join(labels, first["fingerprint"] == labels["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "labels")
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return prints, labelled.drop("first").join(firsts, "component")
+
+
 def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document with its group of near copies.
@@ -92,20 +106,15 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_c
     shingle, and texts without words, null ones too, share fingerprint zero. Repeated rows
     stay, null ids never name a group unless it has no other, and an empty table gives none.
     """
-    prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    labels = connected_components(near_links(prints, max_bits))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    labelled = first.join(labels, first["fingerprint"] == labels["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    labelled = written(labelled, "labels")
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = labelled.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(names, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    prints, groups = _groups(docs, shingle_words, max_bits, id_col, text_col)
+    return prints.join(groups, "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest id."""
-    groups = near_groups(docs, shingle_words, max_bits, id_col, text_col)
-    return keep_ids(docs, groups.select("component_id"), id_col)
+    """``docs`` with one row of each group of near copies, the one with the smallest id. Groups
+    that share an id each keep their row."""
+    _, groups = _groups(docs, shingle_words, max_bits, id_col, text_col)
+    return keep_rows(docs, groups.select("first.key"), id_col, text_col)

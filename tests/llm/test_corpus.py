@@ -61,6 +61,14 @@ def test_exact_groups(docs, nothing, digest_bytes):
     assert exact.exact_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact.drop_exact_copies, simhash.drop_near_copies])
+def test_different_texts_under_one_id_stay(spark, drop):
+    texts = [" ".join(w + str(i) for w in WORDS) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (1, texts[0]), (None, texts[2]), (None, "")]
+    kept = drop(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([*texts, ""])
+
+
 def test_near_groups_match_all_pairs(docs, nothing):
     rows = docs.filter("doc_id IS NOT NULL").collect()
     prints = {r.doc_id: simhash.simhash(_text(r), 3) for r in rows}
