@@ -2,9 +2,10 @@
 
 The lexicon is learned from labelled documents: words, or word beginnings, that occur in
 toxic ones and hardly in others. It is kept as a trie. A Levenshtein automaton for one edit
-runs over the trie, so a word is compared with all terms at once. Each hit is then judged by the words around it: a term inside quotation
-marks or after a verb of reporting counts as quoted. How much each kind of hit says is
-measured on the labelled documents too.
+runs over the trie, so a word is compared with all terms at once. Each hit is then judged
+by the words around it: a term inside quotation marks or after a verb of reporting counts as
+quoted. How much each kind of hit says is measured on the labelled documents too, and for
+misspellings term by term, as short terms have more harmless neighbours than long ones.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import map_rows, text_rows, written
 
 WORD = re.compile(r"\w[\w*@$!]*\w|\w")
-#: Shortest word for which one edit counts as a misspelling, and lengths of word beginnings.
-FUZZY_LETTERS, STEM_LETTERS = 5, (4, 5, 6)
-CROWDED = 3
+#: Lengths of word beginnings.
+STEM_LETTERS = (4, 5, 6)
 #: Words that announce somebody else's words.
 REPORTING = {"said", "says", "wrote", "writes", "called", "calls", "quoted", "quote", "word", "term",
              "phrase", "dit", "écrit", "mot", "sagte", "schrieb", "wort", "dijo", "escribió", "palabra"}
@@ -34,96 +34,116 @@ WINDOW_WORDS, WINDOW_CHARS = 4, 80
 KINDS = ("plain", "misspelled", "quoted")
 #: What a kind of hit is taken to say before any labelled document speaks, and how firmly.
 PRIOR, PRIOR_DOCS = {"plain": 0.9, "misspelled": 0.7, "quoted": 0.25}, 4
-_END = ""
+#: Where a whole word or a beginning ends in the trie; longer than any letter.
+_WORD, _BEGINNING = "word", "beginning"
 
 
 def _trie(terms: Iterable[str]) -> dict:
     root: dict = {}
     for term in terms:
         node = root
-        for letter in term:
+        for letter in term.removesuffix("*"):
             node = node.setdefault(letter, {})
-        node[_END] = {}
+        node[_BEGINNING if term[-1:] == "*" else _WORD] = term
     return root
 
 
-def _within(node: dict, word: str, edits: int) -> bool:
-    """Whether the automaton, with ``word`` and ``edits`` left, accepts below a trie node."""
-    if not word and _END in node:
-        return True
-    if word and word[0] in node and _within(node[word[0]], word[1:], edits):
-        return True
-    if not edits:
-        return False
-    if word and _within(node, word[1:], 0):  # a letter too many
-        return True
-    for letter, below in node.items():
-        if letter in (_END, "*"):
-            continue
-        if _within(below, word, 0) or word and _within(below, word[1:], 0):
-            return True  # a letter missing, or another one in its place
-        if len(word) > 1 and word[1] == letter and _within(below.get(word[0], {}), word[2:], 0):
-            return True  # two letters swapped
-    return False
+def _follow(node: dict, word: str, at: int, found: set[str]) -> None:
+    """Add the terms that end below a trie node and agree with ``word`` from ``at`` on."""
+    for letter in word[at:]:
+        node = node.get(letter)
+        if node is None:
+            return
+        if _BEGINNING in node:
+            found.add(node[_BEGINNING])
+    if _WORD in node:
+        found.add(node[_WORD])
+
+
+def _one_edit(node: dict, word: str) -> set[str]:
+    """The terms that one edit makes of ``word``, or of its beginning.
+
+    A beginning's last letter must be there: without it, any word that shares the letters
+    before would do.
+    """
+    found: set[str] = set()
+    for at in range(len(word) + 1):
+        here, after = word[at:at + 1], word[at + 1:at + 2]
+        _follow(node, word, at + 1, found)  # a letter too many
+        for letter, below in node.items():
+            if letter in (_WORD, _BEGINNING):
+                continue
+            if here in below or not here:
+                _follow(below, word, at, found)  # a letter missing
+            if here and (after in below or not after):
+                _follow(below, word, at + 1, found)  # another one in its place
+            if letter == after and here in below:  # two letters swapped
+                if _BEGINNING in below[here]:
+                    found.add(below[here][_BEGINNING])
+                _follow(below[here], word, at + 2, found)
+        node = node.get(here)
+        if node is None:
+            break
+    return found
 
 
 @dataclass
 class Lexicon:
     """Terms (a beginning ends in ``*``), harmless words near them, and what hits say.
 
-    A term with more than :data:`CROWDED` harmless words one edit away is only matched as
-    it is: there, an unknown neighbour is more likely to be one more harmless word.
+    ``misspelled`` has what a misspelling of a term says where that is known of the term itself.
     """
     terms: list[str]
     harmless: frozenset[str] = frozenset()
     weights: dict[str, float] = field(default_factory=lambda: dict(PRIOR))
     base: float = 0.01
+    misspelled: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.trie = _trie(self.terms)
-        whole = [t for t in self.terms if t[-1:] != "*" and len(t) >= FUZZY_LETTERS]
-        self.fuzzy = [t for t in whole if sum(_within(_trie([t]), w, 1) for w in self.harmless) <= CROWDED]
-        self.fuzzy_trie = _trie(self.fuzzy)
-        self.starts, self.ends = {t[:2] for t in self.fuzzy}, {t[-2:] for t in self.fuzzy}
-        self.known: dict[str, str | None] = {}
+        self.known: dict[str, tuple[str, ...] | None] = {}
 
     def _exact(self, word: str) -> bool:
-        node = self.trie
-        for letter in word:
-            if "*" in node:
-                return True
-            if letter not in node:
-                return False
-            node = node[letter]
-        return "*" in node or _END in node
-
-    def near(self, word: str) -> bool:
-        """Whether one edit turns ``word`` into a whole-word term: two letters at one end are right."""
-        return (len(word) >= FUZZY_LETTERS - 1 and (word[:2] in self.starts or word[-2:] in self.ends)
-                and _within(self.fuzzy_trie, word, 1))
+        found: set[str] = set()
+        _follow(self.trie, word, 0, found)
+        return bool(found)
 
-    def kind(self, word: str) -> str | None:
+    def near(self, word: str) -> set[str]:
+        """The terms that are one edit away from ``word``."""
+        return _one_edit(self.trie, word)
+
+    def _hit(self, word: str) -> tuple[str, ...] | None:
+        """The kind of hit, followed by the terms that a misspelled word may stand for."""
         if word not in self.known:
             if len(self.known) > 1_000_000:
                 self.known.clear()
-            near = word not in self.harmless and self.near(word)
-            self.known[word] = "plain" if self._exact(word) else "misspelled" if near else None
+            if self._exact(word):
+                self.known[word] = ("plain",)
+            else:
+                near = () if word in self.harmless else self.near(word)
+                self.known[word] = ("misspelled", *sorted(near)) if near else None
         return self.known[word]
 
-    def hits(self, text: str) -> Counter[str]:
-        """Hits of each kind in the whole text."""
+    def kind(self, word: str) -> str | None:
+        hit = self._hit(word)
+        return hit and hit[0]
+
+    def hits(self, text: str) -> Counter[tuple[str, ...]]:
+        """Hits in the whole text, by kind and, for misspelled words, the terms near them."""
         low, found = text.lower(), Counter()
-        if not any(map(self.kind, set(WORD.findall(low)))):
+        if not any(map(self._hit, set(WORD.findall(low)))):
             return found
         for match in WORD.finditer(low):
-            if kind := self.kind(match[0]):
-                found["quoted" if is_quoted(low, *match.span()) else kind] += 1
+            if hit := self._hit(match[0]):
+                found[("quoted",) if is_quoted(low, *match.span()) else hit] += 1
         return found
 
     def score(self, text: str) -> float:
         clean = 1 - self.base
-        for kind, n in self.hits(text).items():
-            clean *= (1 - self.weights[kind]) ** n
+        for (kind, *near), n in self.hits(text).items():
+            says = max((self.misspelled.get(t, self.weights[kind]) for t in near), default=self.weights[kind])
+            # Measured by document: more neighbours of one term say no more than the first.
+            clean *= (1 - says) ** (1 if near else n)
         return 1 - clean
 
 
@@ -201,23 +221,33 @@ def learn_lexicon(texts: DataFrame, labels: DataFrame, max_docs: int = 6000, cha
     def judge(cols: list) -> Iterator[tuple]:
         for toxic, text in zip(*cols):
             found = lexicon.hits(text)
-            yield toxic, next((k for k in KINDS if found[k]), "none")
-
-    judged = map_rows(sample, judge, "toxic int, kind string").groupBy("kind").agg(F.sum("toxic"), F.count("toxic"))
-    seen = {kind: (hits, n) for kind, hits, n in judged.collect()}
+            kind = next((k for k in KINDS if any(hit[0] == k for hit in found)), "none")
+            near = {t for hit in found for t in hit[1:]} if kind == "misspelled" else ()
+            for term in ("", *near):
+                yield toxic, kind, term
+
+    judged = map_rows(sample, judge, "toxic int, kind string, term string").groupBy("kind", "term").agg(
+        F.sum("toxic"), F.count("toxic")).collect()
+    seen = {kind: (hits, n) for kind, term, hits, n in judged if not term}
     lexicon = Lexicon(chosen_terms, frozenset(near_words))
-    for kind in KINDS:
-        hits, n = seen.get(kind, (0, 0))
-        lexicon.weights[kind] = (hits + PRIOR[kind] * PRIOR_DOCS) / (n + PRIOR_DOCS)
+    for kind in ("plain", "quoted"):
+        lexicon.weights[kind] = _share(*seen.get(kind, (0, 0)), PRIOR[kind])
+    # Not pooled: neighbours of one crowded term say nothing about misspellings of another.
+    lexicon.misspelled = {term: _share(hits, n, PRIOR["misspelled"]) for _, term, hits, n in judged if term}
     hits, n = seen.get("none", (0, 0))
     lexicon.base = min(0.4, (hits + 0.01) / (n + 1))
     return lexicon
 
 
+def _share(hits: int, n: int, prior: float) -> float:
+    return (hits + prior * PRIOR_DOCS) / (n + PRIOR_DOCS)
+
+
 def choose_terms(counts: dict[str, int]) -> list[str]:
     """Terms of a lexicon from candidates and their toxic documents: whole words, and a
-    beginning in place of its words where it occurs in half as many documents again.
-    A shorter beginning must add a twentieth to a longer one."""
+    beginning besides its words where it occurs in half as many documents again.
+    A shorter beginning must add a twentieth to a longer one. Words stay next to their
+    beginning because a misspelling is told more surely by the whole word."""
     most: Counter[str] = Counter()
     for term, n in counts.items():
         letters, least = (term[:-1], 1.05 * n) if term[-1] == "*" else (term, 1.5 * n)
@@ -226,10 +256,12 @@ def choose_terms(counts: dict[str, int]) -> list[str]:
                 most[letters[:size] + "*"] = max(most[letters[:size] + "*"], least)
     chosen: list[str] = []
     for term in sorted(counts, key=lambda t: (-counts[t], -len(t), t)):
+        if term[-1] != "*":
+            chosen.append(term)
+            continue
         covered = any(term[:size] + "*" in chosen for size in STEM_LETTERS if len(term) > size)
-        stem = term[-1] == "*"
-        longer = stem and any(c.startswith(term[:-1]) for c in chosen)
-        if not covered and not longer and (not stem or counts[term] >= most[term]):
+        longer = any(c.startswith(term[:-1]) for c in chosen)
+        if not covered and not longer and counts[term] >= most[term]:
             chosen.append(term)
     return chosen
 

@@ -160,6 +160,20 @@ def test_toxic_terms_misspellings_and_quotes(spark, nothing):
     assert toxicity.toxicity(nothing, learned).count() == 0
 
 
+def test_misspelled_short_terms_beginnings_and_crowded_terms(spark):
+    # Mild words made up as the test's lexicon; one has a star inside, as censored words do.
+    near = frozenset(["balmy", "barmier", "army", "barm", "bamy"])
+    lexicon = toxicity.Lexicon(["dolt", "nitwi*", "barmy", "t*at"], near)
+    kinds = {w: lexicon.kind(w) for w in ("dlt", "dotl", "nitwits", "nltwits", "niwtits", "nitters", "barmmy", "balmy", "tall")}
+    assert kinds == {"dlt": "misspelled", "dotl": "misspelled", "nitwits": "plain", "nltwits": "misspelled",
+                     "niwtits": "misspelled", "nitters": None, "barmmy": "misspelled", "balmy": None, "tall": None}
+    rows = [(i, "fine words here %d" % i + " dolt" * (i % 4 == 0)) for i in range(200)] + [(900, "you dollt"), (901, "you")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    kept = toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, labels)).filter("doc_id >= 900").collect()
+    assert [r.doc_id for r in kept] == [901]
+
+
 def test_repeated_passages_match_brute_force(spark, docs, nothing):
     window = 40
     found = Counter(d[i:i + window] for d in (_text(r).encode() for r in docs.collect()) for i in range(len(d) - window + 1))
