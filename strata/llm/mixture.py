@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import written
 
+#: Mean number of copies from which counts are drawn by formula: a list of steps would get long.
+MANY = 1000.0
+
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, temperature: float,
-                     epochs: float, most_repeats: float, source_col: str, text_col: str) -> DataFrame:
+                     epochs: float, most_repeats: float | None, source_col: str, text_col: str) -> DataFrame:
     """source and its mean number of copies per document."""
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(
         F.sum(F.coalesce(F.length(text_col), F.lit(0))).alias("chars"))
@@ -30,7 +33,8 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, tempe
     total = sizes.agg(F.sum("chars"), F.sum("weight")).first()
     share = F.col("weight") / F.lit(total[1] or 1.0)
     rate = F.when(F.col("chars") > 0, F.lit(epochs * (total[0] or 0)) * share / F.col("chars"))
-    return sizes.select("source", F.least(F.coalesce(rate, F.lit(epochs)), F.lit(most_repeats)).alias("rate"))
+    rate = F.coalesce(rate, F.lit(epochs)).cast("double")
+    return sizes.select("source", (rate if most_repeats is None else F.least(rate, F.lit(most_repeats))).alias("rate"))
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -47,16 +51,23 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
 
 
+def many_copies(rate: Column, u: Column, v: Column) -> Column:
+    """A Poisson count of mean :data:`MANY` or more from two uniform numbers: a normal one, and
+    the first correction for the Poisson distribution's skew."""
+    z = F.sqrt(-2 * F.ln(1 - u)) * F.cos(2 * F.pi() * v)
+    return F.rint(rate + F.sqrt(rate) * z + (z * z - 1) / 6).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.7,
-                epochs: float = 1.0, most_repeats: float = 16.0, seed: int = 42, id_col: str = "doc_id",
+                epochs: float = 1.0, most_repeats: float | None = None, seed: int = 42, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Copies of the rows of ``docs``, in random order, with each source near its target weight.
 
     ``weights`` gives target shares of characters by source (others get none); without it a
     source weighs its characters to the power ``temperature``, which lifts small sources.
-    The result has about ``epochs`` times the input's characters. A row is repeated
-    ``most_repeats`` times on average at most, as more passes over one text add little; a
-    source so small that this binds stays below its target.
+    The result has about ``epochs`` times the input's characters. With ``most_repeats``, a row
+    is repeated so many times on average at most, and a source so small that this binds
+    stays below its target.
 
     Returns the columns of ``docs`` and ``copy``, counting a row's copies from 1 (it replaces
     a column of that name). A null source is a source of its own, null texts count no
@@ -65,13 +76,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tem
     """
     rates = repetition_rates(docs, weights, temperature, epochs, most_repeats, source_col, text_col)
     # Written, so that its size is known: Spark then sends it to all tasks only if it is small.
-    steps = written(rates.select("source", poisson_steps(F.col("rate")).alias("__steps")), "rates")
+    listed = F.when(F.col("rate") < MANY, poisson_steps(F.col("rate")))
+    steps = written(rates.select("source", F.col("rate").alias("__rate"), listed.alias("__steps")), "rates")
     steps = steps.withColumnRenamed("source", "__source")
     joined = docs.join(steps, docs[source_col].eqNullSafe(steps["__source"]))
-    row_hash = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    uniform = F.shiftrightunsigned(row_hash, 11) / F.lit(float(1 << 53))
-    counted = joined.withColumn("__u", uniform).withColumn(
-        "__copies", F.expr("size(filter(__steps, s -> s <= __u))")).filter("__copies > 0")
+
+    def uniform(salt: int) -> Column:
+        row_hash = F.xxhash64(F.lit(salt), F.col(id_col), F.col(text_col))
+        return F.shiftrightunsigned(row_hash, 11) / F.lit(float(1 << 53))
+
+    few = F.expr("size(filter(__steps, s -> s <= __u))")
+    many = many_copies(F.col("__rate"), F.col("__u"), uniform(seed + 2))
+    counted = joined.withColumn("__u", uniform(seed)).withColumn(
+        "__copies", F.when(F.col("__rate") < MANY, few).otherwise(many)).filter("__copies > 0")
     copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"), F.col("__u"))
     shuffled = copies.withColumn("__order", order).select(

@@ -144,6 +144,16 @@ def test_mixture_nears_its_weights(spark, docs, nothing):
     assert mixture.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("small", [1, 20])
+def test_mixture_lifts_tiny_sources_to_their_weights(spark, small):
+    docs = spark.range(20_000).selectExpr("id doc_id", "'some text' text", f"if(id < {small}, 'small', 'large') source")
+    weights = {"small": 1, "large": 9}
+    mixed = mixture.mix_sources(docs, weights)
+    assert abs(mixed.filter("source = 'small'").count() - 2000) < 250
+    assert mixed.filter("source = 'small'").distinct().count() == mixed.filter("source = 'small'").count()
+    assert mixture.mix_sources(docs, weights, most_repeats=2).filter("source = 'small'").count() < 5 * small + 10
+
+
 def test_toxic_terms_misspellings_and_quotes(spark, nothing):
     lexicon = toxicity.Lexicon(["nitwit", "dolt*"])  # mild words made up as the test's lexicon
     kinds = {w: lexicon.kind(w) for w in ("nitwit", "nitwt", "nitwiit", "nltwit", "ntiwit", "nits", "doltish", "dol")}
