@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact, mixture, packing, repeats, simhash, warc
+from strata.llm import alignment, exact, mixing, mixture, packing, ranking, repeats, simhash, warc
 from strata.llm import toxicity as tox
 from strata.llm.common import new_folder, read_table, text_rows
 from strata.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -59,3 +59,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, folder, "documents"), window=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weight of their terms."""
+    index = ranking.index_documents(read_table(spark, folder, "documents"))
+    return ranking.search(index, read_table(spark, folder, "benchmark"), k=10)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability; a seventh of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return mixing.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit each other in each document."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"))
