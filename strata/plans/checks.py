@@ -364,6 +364,15 @@ STORED_CHECKS = {
 }
 
 
+# Of the silver ones, those that look at more than one row, and the table they judge.
+TABLE_CHECKS = {
+    "check_silver_customer_ids": M.CUSTOMERS,
+    "check_silver_product_ids": M.PRODUCTS,
+    "check_silver_unused_categories": M.CATEGORIES,
+    "check_silver_maintenance_spaces": M.CATEGORIES,
+}
+
+
 def row_rules() -> dict[str, tuple[str, str, Column]]:
     """Checks that judge each row alone: layer, table and the condition of a violation."""
     b, s = "bronze", "silver"

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from strata.functions.cleanse import OnError
 from strata.plans import model as M
-from strata.plans.checks import check_stored
+from strata.plans.checks import ALL_CHECKS, STORED_CHECKS, TABLE_CHECKS, check_stored, count_found, row_rules
 from strata.plans.silver import clean_table
 from strata.plans.gold import Dimension
+from strata.plans.keys import build_gold_with_stored_keys
 from strata.plans.warehouse import Gold, Layer, build_gold
 from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, parse_lines, read_extract, reject_reason
 from strata.sources.tables import (
@@ -34,6 +35,7 @@ from strata.sources.tables import (
     recreate_table,
     snapshot,
     table_location,
+    write_counted,
     write_version,
 )
 
@@ -60,6 +62,14 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+CHECKS_TABLE = "load_checks"
+CHECKS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("violations", T.LongType()),
+])
+
 AUDIT_COLUMNS = ["layer", "table_name", "status", "rows_written", "seconds", "error"]
 
 
@@ -245,6 +255,54 @@ def load_silver(spark: SparkSession, wh: Warehouse, run: Run, on_error: OnError
                                  "table_name string, rows_written bigint")
 
 
+def load_silver_gated(spark: SparkSession, wh: Warehouse, run: Run, on_error: OnError = "raise") -> DataFrame:
+    """Refresh each silver table only if the quality checks find nothing in its new rows.
+
+    All six are written first, beside the stored ones. Checks that judge rows alone are counted
+    during that write; the others read only the columns they need. Then each table with no
+    violation switches over, and the others keep their contents and are audited as failed.
+    The counts of all checks go to the table ``load_checks``. Returns table_name, rows_checked,
+    violations, loaded and rows_stored.
+    """
+    create_layers(spark, wh, ("silver", META))
+    rules = {name: (table, broken) for name, (layer, table, broken) in row_rules().items()
+             if layer == "silver" and name in STORED_CHECKS}
+    started, paths, rows, found = {}, {}, {}, {}
+    for name in M.SOURCE_TABLES:
+        started[name], path = datetime.now(), wh.new_version_path("silver", name)
+        new = clean_table(name, snapshot(spark, wh.table("bronze", name)), run.as_of, on_error)
+        try:
+            counts = write_counted(new, path, {check: broken for check, (table, broken) in rules.items() if table == name})
+        except Exception as exc:  # recorded in the audit table, raised by the job afterwards
+            message = f"{type(exc).__name__}: {exc}"
+            _audit(spark, wh, run, "silver", name, "failed", 0, started[name], datetime.now(), message)
+            run.failures.append(f"silver.{name}: {message}")
+            continue
+        paths[name], rows[name] = path, counts.pop("rows")
+        found |= {(name, check): n for check, n in counts.items()}
+    _raise_failures(run, "silver load")
+    new = Layer(**{n: spark.read.schema(M.SILVER_SCHEMAS[n]).parquet(p) for n, p in paths.items()})
+    others = [c for c in ALL_CHECKS if c.name in TABLE_CHECKS]
+    for check, n in count_found(others, {}, lambda c: c.run(None, new, None, None)).select("check_name", "rows").collect():
+        found[TABLE_CHECKS[check], check] = n
+    append_rows(spark, f"{wh.root}/{META}/{CHECKS_TABLE}", wh.table(META, CHECKS_TABLE),
+                [(run.run_id, table, check, n) for (table, check), n in found.items()], CHECKS_SCHEMA)
+    out = []
+    for name in M.SOURCE_TABLES:
+        table, broken = wh.table("silver", name), {c: n for (t, c), n in found.items() if t == name and n}
+        if broken:
+            stored = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+            refused = "refused: " + ", ".join(f"{c} found {n}" for c, n in broken.items())
+            _audit(spark, wh, run, "silver", name, "failed", 0, started[name], datetime.now(), refused)
+        else:
+            point_table(spark, table, paths[name], M.SILVER_SCHEMAS[name])
+            stored = rows[name]
+            _audit(spark, wh, run, "silver", name, "succeeded", stored, started[name], datetime.now(), None)
+        out.append((name, rows[name], sum(broken.values()), not broken, stored))
+    return spark.createDataFrame(out, "table_name string, rows_checked bigint, violations bigint, loaded boolean, "
+                                      "rows_stored bigint")
+
+
 # ---- gold ---------------------------------------------------------------------------
 
 def read_silver_snapshot(spark: SparkSession, wh: Warehouse) -> Layer:
@@ -252,16 +310,20 @@ def read_silver_snapshot(spark: SparkSession, wh: Warehouse) -> Layer:
     return Layer(**{n: snapshot(spark, wh.table("silver", n)) for n in M.SOURCE_TABLES})
 
 
-def publish_gold(spark: SparkSession, wh: Warehouse, run: Run) -> DataFrame:
+def publish_gold(spark: SparkSession, wh: Warehouse, run: Run, delivery: str | None = None) -> DataFrame:
     """Publish dim_customers, dim_products and fact_sales from one silver snapshot.
 
+    Keys are numbered 1 to N anew, or, if ``delivery`` names the data's delivery, are the stored
+    ones that every customer and product keeps (see :mod:`strata.plans.keys`).
+
     All three are written as one version first, and only then do the tables switch to it: a
     failed write leaves the whole earlier star schema in place, so no fact ever meets
     dimensions with other keys. Returns object_name and the rows a reader of each
     published table sees.
     """
     create_layers(spark, wh, ("gold", META))
-    model = build_gold(read_silver_snapshot(spark, wh))
+    silver = read_silver_snapshot(spark, wh)
+    model = build_gold(silver) if delivery is None else build_gold_with_stored_keys(spark, wh, silver, delivery)
     objects = {
         M.DIM_CUSTOMERS: model.dim_customers.rows,
         M.DIM_PRODUCTS: model.dim_products.rows,

@@ -5,19 +5,25 @@ Every table is an external Parquet table whose data live in a versioned folder,
 points the catalog entry at it, so a failed or interrupted write leaves the previous
 contents in place and a rerun writes a fresh version rather than appending. Old
 versions are left for the storage's retention policy; nothing here deletes files.
+
+Tables that grow, such as those that a stream fills, consist of parts: one folder for each
+load, listed in the catalog (:func:`keep_part`).
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The column that tells the parts of a growing table apart.
+PART = "load_part"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -92,11 +98,18 @@ def recreate_table(spark: SparkSession, wh: Warehouse, layer: str, name: str, sc
     return table
 
 
+def write_counted(df: DataFrame, path: str, conditions: Mapping[str, Column]) -> dict[str, int]:
+    """Write ``df`` to a new folder; returns its ``rows`` and how many meet each condition, all
+    counted while they are written."""
+    written = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    df.observe(written, F.count(F.lit(1)).alias("rows"), *counts).write.mode("errorifexists").parquet(path)
+    return {name: int(n) for name, n in written.get.items()}
+
+
 def write_version(df: DataFrame, path: str) -> int:
     """Write ``df`` to a new folder; returns its rows, counted while they are written."""
-    written = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return int(written.get["rows"])
+    return write_counted(df, path, {})["rows"]
 
 
 def full_refresh(spark: SparkSession, wh: Warehouse, layer: str, name: str, df: DataFrame) -> int:
@@ -119,23 +132,51 @@ def table_location(spark: SparkSession, name: str) -> str:
 def snapshot(spark: SparkSession, name: str) -> DataFrame:
     """Read a table's current version by its folder, so later refreshes of the table do
     not change what this DataFrame reads."""
-    schema = spark.table(name).schema
-    return spark.read.schema(schema).parquet(table_location(spark, name))
+    if parts := _part_columns(spark, name):  # its parts never change, and later ones aren't read
+        return spark.table(name).drop(*parts)
+    return spark.read.schema(spark.table(name).schema).parquet(table_location(spark, name))
 
 
-def with_load_timestamp(df: DataFrame, as_of: datetime, name: str = "dwh_create_date") -> DataFrame:
-    """Add the load timestamp column: one as-of instant for every row of a run."""
-    return df.withColumn(name, F.lit(as_of).cast("timestamp_ntz"))
+def keep_part(spark: SparkSession, table: str, schema: T.StructType, part: str, path: str) -> bool:
+    """Make the Parquet folder ``path`` the part named ``part`` of a table that grows by parts.
 
-
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a DataFrame by name to SQL users of this session."""
-    df.createOrReplaceTempView(_check_name(name))
-
-
-def scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a whole table or view by name."""
-    return spark.table(name)
+    The catalog holds each part's folder, so a part is in the table whole or not at all. Returns
+    False, and changes nothing, if the table has that part: a load that runs again after a stop
+    adds no row twice. A plain table of that name keeps its rows, as the part ``base``.
+    """
+    grow_by_parts(spark, table, schema, path)
+    if has_part(spark, table, part):
+        return False
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION ({PART} = '{part}') LOCATION '{path}'")
+    return True
+
+
+def grow_by_parts(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+    """Create ``table`` in parts, or turn a plain one into its first part. The new table is made
+    beside the old one, so a stop on the way leaves one of the two to go on with."""
+    beside, exists = f"{table}__in_parts", spark.catalog.tableExists
+    if exists(table) and _part_columns(spark, table):
+        return
+    if not exists(beside) or exists(table):
+        spark.sql(f"DROP TABLE IF EXISTS {beside}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {beside} ({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) "
+                  f"LOCATION '{path}-parts'")
+        if exists(table):
+            base = table_location(spark, table)
+            spark.sql(f"ALTER TABLE {beside} ADD PARTITION ({PART} = 'base') LOCATION '{base}'")
+            spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
+
+
+def has_part(spark: SparkSession, table: str, part: str) -> bool:
+    """Whether a table that grows by parts has this one."""
+    return (spark.catalog.tableExists(table) and bool(_part_columns(spark, table))
+            and not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({PART} = '{part}')").isEmpty())
+
+
+def _part_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
 def append_rows(spark: SparkSession, path: str, table: str, rows: list[tuple], schema: T.StructType) -> None:

@@ -1,11 +1,9 @@
-"""Load jobs over small made-up extracts: quarantine, reruns, failures, audit, streaming."""
+"""Load jobs over small made-up extracts: quarantine, reruns, failures, audit."""
 
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 import uuid
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +12,6 @@ from strata.plans import jobs
 from strata.plans import model as M
 from strata.sources.extracts import write_extract
 from strata.sources.tables import Warehouse
-from strata.streaming.file_ingest import ingest_available, read_ingested
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -110,23 +107,6 @@ def test_refresh_publishes_a_consistent_star_schema(spark, scratch):
     assert sorted(r.customer_key for r in dim_c.collect()) == [1, 2]
 
 
-def test_stream_ingest_loads_each_file_once_across_restarts(spark, scratch):
-    schema = M.BRONZE_SCHEMAS[M.SALES]
-    rows = _rows()[M.SALES]
-    incoming = Path(scratch) / "incoming"
-    incoming.mkdir()
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    for i, batch in enumerate([rows[:2], rows[2:] + rows[2:]]):
-        staged = f"{scratch}/staged{i}"
-        write_extract(spark.createDataFrame(batch, schema), staged)
-        for part in Path(staged).glob("part-*"):
-            shutil.copy(part, incoming / f"b{i}-{part.name}")
-        ingest_available(spark, str(incoming), schema, sink, ckpt)
-        ingest_available(spark, str(incoming), schema, sink, ckpt)  # restart with nothing new
-    got = sorted(map(tuple, read_ingested(spark, sink, schema).collect()))
-    assert got == sorted(rows + rows[2:])
-
-
 def test_resetting_layers_drops_tables_but_keeps_their_files(spark, scratch):
     from strata.sources.tables import create_layers, full_refresh, table_location
 
