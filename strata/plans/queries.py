@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import analytics as A
 from strata.plans import checks as C
 from strata.plans import gold as G
 from strata.plans import model as M
@@ -131,6 +132,28 @@ def sales_trends_approx(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_trends_approx(_gold(spark, folder).fact_sales)
 
 
+def suggest_product_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return A.suggest_product_numbers(silver.crm_sales_details, silver.crm_prd_info)
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return A.purchase_sequences(silver_sales(spark, folder))
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    return A.time_to_next_order(silver_sales(spark, folder))
+
+
+def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    g = _gold(spark, folder)
+    return A.order_value_quantiles(g.fact_sales, g.dim_products.rows)
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return A.customer_scores(silver_sales(spark, folder))
+
+
 # ---- quality checks -----------------------------------------------------------------
 
 def check_bronze_customer_ids(spark: SparkSession, folder: str) -> DataFrame:

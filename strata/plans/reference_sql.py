@@ -574,3 +574,39 @@ REFERENCE_SQL: dict[str, str] = {
     "check_silver_sales_date_order": CHECK_SILVER_SALES_DATE_ORDER_SQL,
     "product_fanout_sales_impact": PRODUCT_FANOUT_SALES_IMPACT_SQL,
 }
+
+# ---- customer analytics -------------------------------------------------------------
+
+TIME_TO_NEXT_ORDER_SQL = f"""
+WITH dates AS (SELECT DISTINCT sls_cust_id AS c, sls_order_dt AS d FROM ({SILVER_TABLES_SQL['silver_sales']})
+               WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL),
+first AS (SELECT c, min(d) AS f FROM dates GROUP BY c),
+waits AS (SELECT year(f) AS y, min(d) IS NOT NULL AS back,
+                 date_diff('day', f, coalesce(min(d), (SELECT max(d) FROM dates))) AS n
+          FROM first LEFT JOIN dates ON dates.c = first.c AND d > f GROUP BY first.c, f),
+steps AS (SELECT y, n, count(*) AS returned, (SELECT count(*) FROM waits w WHERE w.y = s.y AND w.n >= s.n) AS at_risk
+          FROM waits s WHERE back GROUP BY y, n)
+SELECT y::INT AS first_order_year, n::INT AS days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY y ORDER BY n) AS share_waiting
+FROM steps"""
+
+CUSTOMER_SCORES_SQL = f"""
+WITH c AS (SELECT sls_cust_id AS customer_id, max(sls_order_dt) AS last_order_date,
+                  count(DISTINCT sls_ord_num) AS orders, coalesce(sum(sls_sales), 0)::BIGINT AS sales
+           FROM ({SILVER_TABLES_SQL['silver_sales']})
+           WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL GROUP BY sls_cust_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS monetary
+FROM c"""
+
+SUGGEST_PRODUCT_NUMBERS_SQL = f"""
+WITH known AS (SELECT DISTINCT upper(rtrim(prd_key, ' ')) AS k FROM ({SILVER_TABLES_SQL['silver_products']}) WHERE prd_key IS NOT NULL),
+lines AS (SELECT sls_prd_key AS p, count(*) AS lines, sum(sls_sales)::BIGINT AS sales
+          FROM ({SILVER_TABLES_SQL['silver_sales']})
+          WHERE sls_prd_key IS NOT NULL AND sls_prd_key NOT IN (SELECT k FROM known) GROUP BY p),
+near AS (SELECT p, k, levenshtein(p, k) AS d FROM lines, known WHERE levenshtein(p, k) <= 2
+         QUALIFY d = min(d) OVER (PARTITION BY p))
+SELECT lines.p AS product_number, k AS suggestion, d::INT AS distance, lines, sales FROM lines LEFT JOIN near USING (p)"""
+
+REFERENCE_SQL["customer_scores"] = CUSTOMER_SCORES_SQL
