@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ REACH = 6
 #: Context lengths in bytes; the last context is the word so far.
 LENGTHS = (1, 2, 3, 4, 6)
 CONTEXTS = len(LENGTHS) + 1
-#: Each context has this many hashed slots, of 4 bytes; all tables take 50 MB.
-SLOT_BITS = 21
+#: Each context has 2**20 hashed slots, of 4 bytes; all tables take 25 MB.
+SLOT_BITS = 20
 BLOCK_BITS = 16
 #: What each count starts from.
 PRIOR = 0.1
@@ -87,15 +88,16 @@ def _bits(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Model:
-    """``table`` holds, per context and slot, how often 0 (low half) and 1 followed."""
+    """``table`` holds, per context and slot, how often 0 (low half) and 1 followed. It is sent to
+    the workers once, for all that they do with the model."""
 
-    table: np.ndarray
+    table: Broadcast
     weights: np.ndarray
     refined: np.ndarray
 
     def inputs(self, slots: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log odds by context, and the gate. ``left_out`` is a bit to take out of the counts."""
-        found = np.take_along_axis(self.table, slots.astype(np.int64), 1)
+        found = np.take_along_axis(self.table.value, slots.astype(np.int64), 1)
         zeros, ones = found & 0xFFFF, found >> 16
         if left_out is not None:
             zeros, ones = zeros - (~left_out & (zeros > 0)), ones - (left_out & (ones > 0))
@@ -186,11 +188,11 @@ def train(texts: DataFrame) -> Model:
     """Fit a model on a doc_id and a text column. Without any text, all bits are even odds."""
     spark, grams = texts.sparkSession, written(_counted_grams(texts), "grams")
     gates = CONTEXTS + 1
-    model = Model(_count_bits(grams), np.full((gates, CONTEXTS), 0.3), np.tile(ODDS, (gates, 1)))
-    shared = spark.sparkContext.broadcast(model.table)
+    table = spark.sparkContext.broadcast(_count_bits(grams))
+    model = Model(table, np.full((gates, CONTEXTS), 0.3), np.tile(ODDS, (gates, 1)))
 
     def learn(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Model(shared.value, model.weights.copy(), model.refined), np.zeros(gates)
+        own, seen = Model(model.table, model.weights.copy(), model.refined), np.zeros(gates)
         for grams, n in _blocks(stream, STEP):
             for bit, slots in _bits(grams):
                 odds, gate = own.inputs(slots, bit)
@@ -209,11 +211,11 @@ def train(texts: DataFrame) -> Model:
         model.weights[gate] = weights
 
     def outcomes(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, counts = Model(shared.value, model.weights, model.refined), np.zeros((2, gates * len(ODDS)))
+        counts = np.zeros((2, gates * len(ODDS)))
         for grams, n in _blocks(stream, 50_000):
             for bit, slots in _bits(grams):
-                odds, gate = own.inputs(slots, bit)
-                at = gate * len(ODDS) + own.place(own.mixed(odds, gate))
+                odds, gate = model.inputs(slots, bit)
+                at = gate * len(ODDS) + model.place(model.mixed(odds, gate))
                 for value in (0, 1):
                     counts[value] += np.bincount(at, n * (bit == value), counts.shape[1])
         yield pa.RecordBatch.from_pydict({"at": pa.array(range(counts.shape[1]), pa.int32()),
@@ -250,12 +252,11 @@ class Scorer:
 def _word_lists(texts: DataFrame, model: Model) -> DataFrame:
     """Per shard and word: the documents that hold it, how often, and how often in training. The
     row of the empty word, the end mark, lists all documents with their ids and model scores."""
-    tables = texts.sparkSession.sparkContext.broadcast(model)
     scorers: list[Scorer] = []
 
     def rows(shard: int, ids: list, texts: list[str]) -> Iterator[tuple]:
         if not scorers:
-            scorers.append(Scorer(tables.value))
+            scorers.append(Scorer(model))
         ids, held_out = zip(*(i.values() for i in ids))
         numbers, words, counts, scores = {b"": 0}, [], [], []
         blocks, part = [], 0
