@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ RATE, STEP = 0.4, 1_000
 ODDS = np.linspace(-12, 12, 49)
 BLOCK_CHARS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BITS = 20
+_CACHE_BITS = 21
 _LOG = np.log(np.arange(1 << 16) + PRIOR).astype(np.float32)
 
 
@@ -77,13 +78,13 @@ def _contexts(grams: np.ndarray) -> list[np.ndarray]:
     return [h ^ h >> np.uint64(29) for h in hashes]
 
 
-def _bits(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bits(grams: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """For each bit of the last byte: its value and its slot in each context's table."""
     byte, contexts = grams & np.uint64(255), _contexts(grams)
     for i in range(7, -1, -1):
         node = (byte | np.uint64(256)) >> np.uint64(i + 1)  # the bits known so far, after a leading one
         slots = [(c + node) * _MIX >> np.uint64(64 - SLOT_BITS) for c in contexts]
-        yield (byte >> np.uint64(i) & np.uint64(1)).astype(bool), np.array(slots)
+        yield (byte >> np.uint64(i) & np.uint64(1)).astype(bool), [s.view(np.int64) for s in slots]
 
 
 @dataclass
@@ -95,16 +96,21 @@ class Model:
     weights: np.ndarray
     refined: np.ndarray
 
-    def inputs(self, slots: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds by context, and the gate. ``left_out`` is a bit to take out of the counts."""
-        found = np.take_along_axis(self.table.value, slots.astype(np.int64), 1)
+    def inputs(self, slots: list[np.ndarray], left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds by context, and the gate, from counts without one occurrence of a bit."""
+        found = np.array([counts.take(at) for counts, at in zip(self.table.value, slots)])
         zeros, ones = found & 0xFFFF, found >> 16
-        if left_out is not None:
-            zeros, ones = zeros - (~left_out & (zeros > 0)), ones - (left_out & (ones > 0))
+        zeros, ones = zeros - (~left_out & (zeros > 0)), ones - (left_out & (ones > 0))
         return _LOG[ones] - _LOG[zeros], np.count_nonzero(zeros + ones, axis=0)
 
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """The log odds of every slot; exactly 0 only where nothing was seen."""
+        zeros, ones = self.table.value & 0xFFFF, self.table.value >> 16
+        return _LOG[ones] - _LOG[zeros] + np.float32(1e-9) * (zeros + ones > 0)
+
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", self.weights[gate].T, odds)
+        return sum(weights.take(gate) * x for weights, x in zip(self.weights.T.astype(np.float32), odds))
 
     def place(self, mixed: np.ndarray) -> np.ndarray:
         return np.clip(np.rint((mixed - ODDS[0]) / (ODDS[1] - ODDS[0])), 0, len(ODDS) - 1).astype(int)
@@ -113,7 +119,8 @@ class Model:
         """log10 of each last byte's probability after the six others."""
         total = np.zeros(len(grams))
         for bit, slots in _bits(grams):
-            odds, gate = self.inputs(slots)
+            odds = np.array([known.take(at) for known, at in zip(self.odds, slots)])
+            gate = np.count_nonzero(odds, axis=0)
             mixed = self.mixed(odds, gate)
             final = (mixed + self.refined[gate, self.place(mixed)]) / 2
             total -= np.logaddexp(0, np.where(bit, -final, final))
@@ -156,7 +163,7 @@ def _count_bits(grams: DataFrame) -> np.ndarray:
         for gram, n in _blocks(stream):
             bits, slots = zip(*_bits(gram))
             bits, n = np.concatenate(bits), np.tile(n, 8)
-            for context, slot in enumerate(np.concatenate(slots, axis=1).astype(np.int64)):
+            for context, slot in enumerate(map(np.concatenate, zip(*slots))):
                 zeros, ones = (np.bincount(slot[b], n[b], 1 << SLOT_BITS).astype(np.int64) for b in (~bits, bits))
                 used = np.flatnonzero(zeros + ones)
                 for part in np.split(used, np.flatnonzero(np.diff(used >> BLOCK_BITS)) + 1):
