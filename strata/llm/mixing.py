@@ -21,17 +21,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import written
-from strata.llm.shards import map_shards
+from strata.llm.shards import join_totals, map_shards
 
 #: Bytes before the one to predict that an n-gram holds.
-REACH = 6
+REACH = 5
 #: Context lengths in bytes; the last context is the word so far.
-LENGTHS = (1, 2, 3, 4, 6)
+LENGTHS = (1, 2, 3, 4, 5)
 CONTEXTS = len(LENGTHS) + 1
 #: Each context has 2**20 hashed slots, of 4 bytes; all tables take 25 MB.
 SLOT_BITS = 20
@@ -53,7 +54,7 @@ def words_of(text: str) -> list[bytes]:
 
 
 def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the texts with the six before it, as one integer; and each text's bytes."""
+    """Each byte of the texts with the five before it, as one integer; and each text's bytes."""
     streams = [b" ".join(words) + b"\n" for words in texts]
     sizes = np.array([*map(len, streams)])
     data = np.frombuffer(b"".join(b"\n" * REACH + s for s in streams), np.uint8).astype(np.uint64)
@@ -116,7 +117,7 @@ class Model:
         return np.clip(np.rint((mixed - ODDS[0]) / (ODDS[1] - ODDS[0])), 0, len(ODDS) - 1).astype(int)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of each last byte's probability after the six others."""
+        """log10 of each last byte's probability after the others."""
         total = np.zeros(len(grams))
         for bit, slots in _bits(grams):
             odds = np.array([known.take(at) for known, at in zip(self.odds, slots)])
@@ -138,7 +139,7 @@ def _counted_grams(texts: DataFrame) -> DataFrame:
     return found.select(F.inline(F.arrays_zip("gram", "n"))).groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _blocks(stream: Iterator[pa.RecordBatch], rows: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(stream: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Grams and their counts, so many at once."""
     held, n = [], 0
     for batch in stream:
@@ -158,33 +159,35 @@ def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bits(grams: DataFrame) -> np.ndarray:
-    """The model's table. Tasks send the slots they have found, by blocks of slots."""
+    """The model's table. Tasks send the slots they have found, by blocks of slots; large counts,
+    of which the table keeps the proportion, are rounded to 24 bits on the way."""
     def found(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, n in _blocks(stream):
+        for gram, n in _blocks(stream, 1_000_000):
             bits, slots = zip(*_bits(gram))
             bits, n = np.concatenate(bits), np.tile(n, 8)
             for context, slot in enumerate(map(np.concatenate, zip(*slots))):
-                zeros, ones = (np.bincount(slot[b], n[b], 1 << SLOT_BITS).astype(np.int64) for b in (~bits, bits))
+                zeros, ones = (np.bincount(slot[b], n[b], 1 << SLOT_BITS).astype(np.float32) for b in (~bits, bits))
                 used = np.flatnonzero(zeros + ones)
                 for part in np.split(used, np.flatnonzero(np.diff(used >> BLOCK_BITS)) + 1):
                     if len(part):
                         yield pa.RecordBatch.from_pydict({
                             "block": pa.array([context << SLOT_BITS - BLOCK_BITS | int(part[0]) >> BLOCK_BITS], pa.int32()),
-                            "slots": pa.array([part & (1 << BLOCK_BITS) - 1], pa.list_(pa.int32())),
-                            "zeros": pa.array([zeros[part]]), "ones": pa.array([ones[part]])})
+                            "slots": pa.array([(part & (1 << BLOCK_BITS) - 1) - (1 << BLOCK_BITS - 1)], pa.list_(pa.int16())),
+                            "zeros": pa.array([zeros[part]], pa.list_(pa.float32())),
+                            "ones": pa.array([ones[part]], pa.list_(pa.float32()))})
 
     def packed(key: tuple, group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BLOCK_BITS), np.int64)
+        counts = np.zeros((2, 1 << BLOCK_BITS))
         for batch in group:
-            slots = batch["slots"].flatten().to_numpy()
+            slots = batch["slots"].flatten().to_numpy().astype(np.int64) + (1 << BLOCK_BITS - 1)
             for row, name in zip(counts, ("zeros", "ones")):
                 np.add.at(row, slots, batch[name].flatten().to_numpy())
         # Larger counts keep their proportion in 16 bits, and whatever was seen stays seen.
-        counts = np.where(counts > 0, np.maximum(1, counts // (counts.max(0) // 65_536 + 1)), 0)
+        counts = np.where(counts > 0, np.maximum(1, counts // (counts.max(0) // 65_536 + 1)), 0).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()),
                                           "counts": pa.array([(counts[0] | counts[1] << 16).astype("<u4").tobytes()])})
 
-    sent = grams.mapInArrow(found, "block int, slots array<int>, zeros array<bigint>, ones array<bigint>")
+    sent = grams.mapInArrow(found, "block int, slots array<smallint>, zeros array<float>, ones array<float>")
     table = np.zeros((CONTEXTS << SLOT_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint32)
     for block, counts in sent.groupBy("block").applyInArrow(packed, "block int, counts binary").collect():
         table[block] = np.frombuffer(counts, "<u4")
@@ -309,21 +312,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     marked = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     lists = _word_lists(marked, train(marked.filter("NOT held_out").select("doc_id", "text")))
-    totals = lists.groupBy("word").agg(F.sum("trained").alias("total"))
+    totals = lists.groupBy(F.col("word").alias("key")).agg(F.sum("trained").alias("total"))
     n_all, n_words = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
 
-    def finish(group: pa.Table) -> pa.Table:
+    def finish(group: pa.Table, totals: pa.Table) -> pa.Table:
         every = group["ids"].is_valid().to_pylist().index(True)
         ids, held, scores = (group[c][every].values for c in ("ids", "held_out", "scores"))
         sizes = group["rows"].combine_chunks().value_lengths().to_numpy()
         rows, counts = (group[c].combine_chunks().flatten().to_numpy() for c in ("rows", "counts"))
-        total = np.repeat(group["total"].to_numpy(), sizes)
+        at = pc.index_in(group["word"], totals["key"].combine_chunks()).to_numpy()
+        total = np.repeat(totals["total"].to_numpy()[at], sizes)
         logs = np.log10((total + 1) / (n_all + n_words + 1))
         n, known, base = (np.bincount(rows, counts * x, len(ids)) for x in (1, total > 0, logs))
         return pa.table({"doc_id": ids, "held_out": held, "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(ids), n_all), "base_score": base, "score": scores})
 
     kind = marked.schema["doc_id"].dataType.simpleString()
-    return lists.join(totals, "word").groupBy("shard").applyInArrow(
-        finish, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                "base_score double, score double")
+    return join_totals(lists, F.array("word"), totals, finish,
+                       f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                       "base_score double, score double")

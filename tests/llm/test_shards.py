@@ -98,7 +98,7 @@ def test_word_counts_and_model_scores(docs, nothing):
 
 def test_next_bytes_have_probabilities_that_add_up_to_one(spark):
     model = mixing.train(spark.createDataFrame([(1, "one two three two one " * 9)], "doc_id bigint, text string"))
-    before = int.from_bytes(b"ree tw") << 8
+    before = int.from_bytes(b"ee tw") << 8
     found = 10 ** model.log10(np.arange(before, before + 256, dtype=np.uint64))
     assert found.sum() == pytest.approx(1) and found.argmax() == ord("o") and found.max() > 0.5
 
