@@ -18,16 +18,16 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import written
-from strata.llm.shards import join_totals, map_shards
+from strata.llm.shards import map_shards
 
 #: Bytes before the one to predict that an n-gram holds.
 REACH = 5
@@ -259,45 +259,35 @@ class Scorer:
         return np.add.reduceat(scores, np.cumsum(sizes) - sizes)
 
 
-def _word_lists(texts: DataFrame, model: Model) -> DataFrame:
-    """Per shard and word: the documents that hold it, how often, and how often in training. The
-    row of the empty word, the end mark, lists all documents with their ids and model scores."""
+def _counted_words(texts: DataFrame, model: Model) -> DataFrame:
+    """Two kinds of rows for each shard. One per document: its id, mark, model score, and its words
+    by number with their counts. And one per distinct word: its number and uses in training. The
+    end mark is the empty word."""
     scorers: list[Scorer] = []
 
     def rows(shard: int, ids: list, texts: list[str]) -> Iterator[tuple]:
         if not scorers:
             scorers.append(Scorer(model))
-        ids, held_out = zip(*(i.values() for i in ids))
-        numbers, words, counts, scores = {b"": 0}, [], [], []
-        blocks, part = [], 0
-        for text in texts:
-            split = words_of(text)
-            found = Counter(split)
-            found[b""] = 1
-            words.append(np.array([numbers.setdefault(w, len(numbers)) for w in found], np.int32))
-            counts.append(np.fromiter(found.values(), np.int32, len(found)))
-            blocks.append(split)
-            part += len(text)
-            if part >= BLOCK_CHARS:
-                scores.append(scorers[0](blocks))
-                blocks, part = [], 0
-        if blocks:
-            scores.append(scorers[0](blocks))
-        at = np.repeat(np.arange(len(ids), dtype=np.int32), [len(w) for w in words])
-        word, count = np.concatenate(words), np.concatenate(counts)
-        order = np.argsort(word, kind="stable")
-        ends = np.cumsum(np.bincount(word))
-        trained = np.bincount(word, count * ~np.array(held_out, bool)[at]).astype(int)
-        at, count = at[order], count[order]
-        for w, start, end, n in zip(numbers, np.append(0, ends), ends, trained.tolist()):
-            every = (ids, held_out, np.concatenate(scores)) if w == b"" else (None, None, None)
-            yield shard, w, at[start:end], count[start:end], n, *every
+        numbers, trained = {}, Counter()
+        blocks = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
+        for _, block in groupby(range(len(texts)), blocks.__getitem__):
+            block = [*block]
+            split = [words_of(texts[i]) for i in block]
+            for i, words, score in zip(block, split, scorers[0](split).tolist()):
+                doc_id, held_out = ids[i].values()
+                found = Counter(words)
+                found[b""] = 1
+                if not held_out:
+                    trained.update(found)
+                of = np.array([numbers.setdefault(w, len(numbers)) for w in found], np.int32)
+                yield shard, None, None, None, doc_id, held_out, score, of, np.fromiter(found.values(), np.int32, len(found))
+        for word, number in numbers.items():
+            yield shard, number, word, trained[word], None, None, None, None, None
 
-    keyed = texts.select(F.struct("doc_id", "held_out").alias("id"), "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-
-    return written(map_shards(keyed, rows, "shard bigint, word binary, rows array<int>, counts array<int>, trained bigint, "
-                                               f"ids array<{kind}>, held_out array<boolean>, scores array<double>"), "word-lists")
+    keyed = texts.select(F.struct("doc_id", "held_out").alias("id"), "text")
+    return written(map_shards(keyed, rows, f"shard bigint, number int, word binary, trained bigint, doc_id {kind}, "
+                                           "held_out boolean, score double, words array<int>, counts array<int>"), "counted-words")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -311,23 +301,27 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     marked = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    lists = _word_lists(marked, train(marked.filter("NOT held_out").select("doc_id", "text")))
-    totals = lists.groupBy(F.col("word").alias("key")).agg(F.sum("trained").alias("total"))
-    n_all, n_words = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-
-    def finish(group: pa.Table, totals: pa.Table) -> pa.Table:
-        every = group["ids"].is_valid().to_pylist().index(True)
-        ids, held, scores = (group[c][every].values for c in ("ids", "held_out", "scores"))
-        sizes = group["rows"].combine_chunks().value_lengths().to_numpy()
-        rows, counts = (group[c].combine_chunks().flatten().to_numpy() for c in ("rows", "counts"))
-        at = pc.index_in(group["word"], totals["key"].combine_chunks()).to_numpy()
-        total = np.repeat(totals["total"].to_numpy()[at], sizes)
+    rows = _counted_words(marked, train(marked.filter("NOT held_out").select("doc_id", "text")))
+    same_word = Window.partitionBy("word")  # one row for each shard
+    totals = written(rows.filter("word IS NOT NULL").select(
+        F.col("shard").alias("of_shard"), "number", F.sum("trained").over(same_word).alias("total"),
+        (F.row_number().over(same_word.orderBy("shard")) == 1).alias("first")), "word-totals")
+    n_all, n_words = totals.filter("first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
+
+    def finish(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        total_of = np.zeros(len(totals), np.int64)
+        total_of[totals["number"].to_numpy()] = totals["total"].to_numpy()
+        words, counts = (docs[c].combine_chunks() for c in ("words", "counts"))
+        doc = np.repeat(np.arange(len(docs)), words.value_lengths().to_numpy())
+        total, counts = total_of[words.flatten().to_numpy()], counts.flatten().to_numpy()
         logs = np.log10((total + 1) / (n_all + n_words + 1))
-        n, known, base = (np.bincount(rows, counts * x, len(ids)) for x in (1, total > 0, logs))
-        return pa.table({"doc_id": ids, "held_out": held, "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
-                         "train_tokens": np.full(len(ids), n_all), "base_score": base, "score": scores})
+        n, known, base = (np.bincount(doc, counts * x, len(docs)) for x in (1, total > 0, logs))
+        return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n.astype(np.int64),
+                         "n_known": known.astype(np.int64), "train_tokens": np.full(len(docs), n_all),
+                         "base_score": base, "score": docs["score"]})
 
     kind = marked.schema["doc_id"].dataType.simpleString()
-    return join_totals(lists, F.array("word"), totals, finish,
-                       f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                       "base_score double, score double")
+    docs_only = rows.filter("word IS NULL").select("shard", "doc_id", "held_out", "score", "words", "counts")
+    return docs_only.groupBy("shard").cogroup(totals.select("of_shard", "number", "total").groupBy("of_shard")).applyInArrow(
+        finish, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                "base_score double, score double")
