@@ -1,4 +1,4 @@
-"""Relational operators: projection, lookups, null-aware anti joins, counting, profiling.
+"""Relational operators: lookups, null-aware anti joins, counting, profiling.
 
 String business keys are compared in :func:`strata.functions.match_key` form on both
 sides (letter case and trailing spaces ignored); numeric keys compare as they are.
@@ -31,12 +31,6 @@ def key_expr(df: DataFrame, c: Column | str) -> Column:
     return match_key(c) if is_string else c
 
 
-def project(df: DataFrame, renames: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Select, order and rename columns: ``[(source, target), ...]`` in output order."""
-    pairs = list(renames.items()) if isinstance(renames, Mapping) else list(renames)
-    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
-
-
 def split_key(df: DataFrame, c: str, parts: Mapping[str, Column]) -> DataFrame:
     """Replace key column ``c`` by named parts computed from it, e.g.
     ``{"cat_id": split_category(...), "prd_key": product_number(...)}``; the parts take
@@ -222,8 +216,3 @@ def count_by(df: DataFrame, keys: Sequence[Column | str], name: str = "row_count
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The value domain of one or more columns, NULL included, compared exactly."""
     return df.select(*cols).distinct()
-
-
-def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Order a report; strings sort ascending with NULLs first, Columns as given."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order])

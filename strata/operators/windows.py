@@ -15,12 +15,16 @@ _GROUP = "__strata_group"
 _START = "__strata_start"
 _ROW = "__strata_row"
 _COPIES = "__strata_copies"
+_LOT = "__strata_lot"
 _LAST = "__strata_last"
 _NEXT = "__strata_next"
 _END = "__strata_end"
 _BLOCK_GROUP = "__strata_block_group"
 _BLOCK_START = "__strata_block_start"
 
+#: Copies of one row that are rebuilt from one array.
+COPIES_AT_ONCE = 10_000
+
 
 def _descending_key(df: DataFrame, c: str) -> Column:
     """A value that sorts ascending in the opposite order of column ``c``."""
@@ -95,8 +99,9 @@ def derive_validity(
       start; every other version ends the day before its own start;
     * the next start is a ``lead`` over the distinct (key, start) blocks, whose number
       per key is bounded by the number of distinct dates, not by the rows;
-    * the copies are rebuilt with ``explode``; of the copies of a block's last version,
-      one takes the next start and the others end the day before their own start.
+    * the copies are rebuilt in lots of at most :data:`COPIES_AT_ONCE`, so a row repeated
+      any number of times needs no long array; of the copies of a block's last version, one
+      takes the next start and the others end the day before their own start.
     """
     rest = [c for c in df.columns if c != start]
     order = list(tiebreak) if tiebreak is not None else rest
@@ -119,12 +124,13 @@ def derive_validity(
         versions[_GROUP].eqNullSafe(blocks[_BLOCK_GROUP]) & versions[_START].eqNullSafe(blocks[_BLOCK_START]),
     )
     day_before = F.date_sub(F.col(_START), 1)
-    copies = F.col(_COPIES).cast("int")
+    lots = joined.withColumn(_LOT, F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 1) / COPIES_AT_ONCE))))
+    size = F.least(F.lit(COPIES_AT_ONCE), F.col(_COPIES) - F.col(_LOT) * COPIES_AT_ONCE).cast("int")
     ends = F.when(
-        F.col(_ROW).eqNullSafe(F.col(_LAST)),
-        F.concat(F.array_repeat(day_before, copies - 1), F.array(F.date_sub(F.col(_NEXT), 1))),
-    ).otherwise(F.array_repeat(day_before, copies))
-    expanded = joined.select(_START, _ROW, F.explode(ends).alias(_END))
+        F.col(_ROW).eqNullSafe(F.col(_LAST)) & (F.col(_LOT) == 0),
+        F.concat(F.array_repeat(day_before, size - 1), F.array(F.date_sub(F.col(_NEXT), 1))),
+    ).otherwise(F.array_repeat(day_before, size))
+    expanded = lots.select(_START, _ROW, F.explode(ends).alias(_END))
     position = {c: i for i, c in enumerate(carried)}
     out = []
     for c in df.columns:

@@ -85,6 +85,26 @@ def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.sum(F.coalesce("id_rows", F.lit(1))).alias("copies"))
 
 
+def unkeyed_sales(sales: DataFrame, customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of the sales fact for reports that show no keys, without numbering the dimensions.
+
+    ``customer_key`` is a text that tells the customer dimension's rows apart, and ``category`` is
+    that of the line's product.
+    """
+    def each(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+
+    buyers = each(customer_countries(customers, demographics, locations).groupBy("cst_id").agg(
+        F.sum("copies").alias("copies"))).select("cst_id", F.concat_ws(":", "cst_id", "copy").alias("customer_key"))
+    items = each(product_categories(products, categories)).select("prd_key", F.col("cat").alias("category"))
+    return (sales.join(items, match_key("sls_prd_key") == items["prd_key"], "left")
+            .join(buyers, sales["sls_cust_id"] == buyers["cst_id"], "left")
+            .select(F.col("sls_ord_num").alias("order_number"), "customer_key", "category",
+                    F.col("sls_order_dt").alias("order_date"), F.col("sls_quantity").alias("quantity"),
+                    F.col("sls_sales").alias("sales_amount")))
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension's business columns, before numbering."""
     joined = customers_with_erp(customers, demographics, locations)

@@ -24,13 +24,16 @@ from strata.plans.silver import clean_table
 from strata.plans.gold import Dimension
 from strata.plans.keys import build_gold_with_stored_keys
 from strata.plans.warehouse import Gold, Layer, build_gold
-from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, parse_lines, read_extract, reject_reason
+from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, conform_schema, parse_lines, read_extract, reject_reason
 from strata.sources.tables import (
+    PART,
     Warehouse,
     point_table,
     append_rows,
     create_layers,
     full_refresh,
+    has_part,
+    keep_part,
     new_version,
     recreate_table,
     snapshot,
@@ -221,11 +224,17 @@ def load_bronze_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, run:
     """
     create_layers(spark, wh, ("bronze", META))
     counts: dict[str, tuple[int, int, int]] = {}
+    # Sorted by table in one pass, so that each load reads its own lines only.
+    known = F.coalesce(F.col("table_name").isin(*M.SOURCE_TABLES), F.lit(False))
+    sorted_path = f"{wh.root}/lines/{run.run_id}"
+    lines.select("table_name", "line", F.when(known, F.col("table_name")).otherwise("other").alias("target")).write.partitionBy(
+        "target").parquet(sorted_path)
+    lines = spark.read.schema("table_name string, line string, target string").parquet(sorted_path)
     for name, schema in M.BRONZE_SCHEMAS.items():
-        parsed = parse_lines(lines.filter(F.col("table_name") == name), schema, M.TEXT_WIDTH)
+        parsed = parse_lines(lines.filter(F.col("target") == name), schema, M.TEXT_WIDTH)
         _timed_load(spark, wh, run, "bronze", name,
                     lambda n=name, p=parsed, s=schema: _load_parsed(spark, wh, run, n, p, s, counts))
-    other = lines.filter(~F.coalesce(F.col("table_name").isin(*M.SOURCE_TABLES), F.lit(False)))
+    other = lines.filter("target = 'other'")
     _quarantine(spark, wh, run, other.select("table_name", F.lit("table").alias("reason"), F.col("line").alias("record")))
     _raise_failures(run, "bronze load")
     return spark.table(wh.table(META, QUARANTINE_TABLE)).filter(F.col("run_id") == run.run_id).select(
@@ -377,6 +386,47 @@ def layer_counts(spark: SparkSession, wh: Warehouse, tables: Mapping[str, tuple[
     return out
 
 
+# ---- later deliveries ---------------------------------------------------------------
+
+def _add_part(spark: SparkSession, wh: Warehouse, layer: str, name: str, rows: DataFrame, delivery: str) -> int:
+    """Write ``rows`` as the part ``delivery`` of a table, unless it has that part; returns rows added."""
+    table = wh.table(layer, name)
+    if has_part(spark, table, delivery):
+        return 0
+    path = wh.new_version_path(layer, name)
+    added = write_version(rows, path)
+    keep_part(spark, table, rows.schema, delivery, path)
+    return added
+
+
+def add_delivery(spark: SparkSession, wh: Warehouse, rows: Mapping[str, DataFrame], delivery: str, run: Run,
+                 on_error: OnError = "raise") -> None:
+    """Bring a loaded warehouse up to date with new and changed records, as a full refresh would.
+
+    ``rows`` has the delivery's records by table, with columns in the bronze tables' order. They
+    become parts of the bronze tables, named ``delivery``. Sales and ERP records are cleaned
+    one by one, so only the new ones are, as parts of the silver tables. New customers and products may
+    supersede stored ones; those two tables are cleaned again from all of bronze. Gold is then
+    published. Running a delivery again after a stop adds only what is still missing.
+    """
+    create_layers(spark, wh, ("bronze", "silver", META))
+    for name, new in rows.items():
+        typed = conform_schema(new, M.BRONZE_SCHEMAS[name])
+        _timed_load(spark, wh, run, "bronze", name, lambda n=name, df=typed: _add_part(spark, wh, "bronze", n, df, delivery))
+    _raise_failures(run, "bronze load")
+    for name in rows:
+        bronze = wh.table("bronze", name)
+
+        def load(n=name, bronze=bronze):
+            if n in (M.CUSTOMERS, M.PRODUCTS):
+                return full_refresh(spark, wh, "silver", n, clean_table(n, snapshot(spark, bronze), run.as_of, on_error))
+            added = spark.table(bronze).filter(F.col(PART) == delivery).drop(PART)
+            return _add_part(spark, wh, "silver", n, clean_table(n, added, run.as_of, on_error), delivery)
+        _timed_load(spark, wh, run, "silver", name, load)
+    _raise_failures(run, "silver load")
+    publish_gold(spark, wh, run)
+
+
 # ---- whole run ----------------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str],

@@ -124,12 +124,27 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     return R.product_performance(g.fact_sales, g.dim_products.rows, g.dim_products.count)
 
 
+def _unkeyed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return G.unkeyed_sales(s.crm_sales_details, s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101,
+                           s.crm_prd_info, s.erp_px_cat_g1v2)
+
+
 def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_trends(_gold(spark, folder).fact_sales)
+    return R.sales_trends(_unkeyed_sales(spark, folder))
 
 
 def sales_trends_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_trends_approx(_gold(spark, folder).fact_sales)
+    return R.sales_trends_approx(_unkeyed_sales(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return R.sales_forecast(_unkeyed_sales(spark, folder), AS_OF.date())
+
+
+def products_with_same_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _silver(spark, folder)
+    return A.products_with_same_buyers(silver.crm_sales_details, silver.crm_prd_info, silver.crm_cust_info)
 
 
 def suggest_product_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -610,3 +610,19 @@ near AS (SELECT p, k, levenshtein(p, k) AS d FROM lines, known WHERE levenshtein
 SELECT lines.p AS product_number, k AS suggestion, d::INT AS distance, lines, sales FROM lines LEFT JOIN near USING (p)"""
 
 REFERENCE_SQL["customer_scores"] = CUSTOMER_SCORES_SQL
+
+PRODUCTS_WITH_SAME_BUYERS_SQL = f"""
+WITH {_GOLD_CTES},
+bought AS (SELECT DISTINCT upper(rtrim(product_number, ' ')) AS product, customer_id AS buyer
+           FROM g_fact_sales JOIN g_dim_products USING (product_key) JOIN g_dim_customers USING (customer_key)
+           WHERE product_number IS NOT NULL),
+sizes AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+pairs AS (SELECT a.product, b.product AS similar_product, count(*) AS common_buyers
+          FROM bought a JOIN bought b ON a.buyer = b.buyer AND a.product <> b.product GROUP BY ALL)
+SELECT p.product, (row_number() OVER (PARTITION BY p.product ORDER BY common_buyers / (a.n + b.n - common_buyers) DESC,
+                                      similar_product))::INT AS rank,
+       similar_product, common_buyers, common_buyers / (a.n + b.n - common_buyers) AS overlap
+FROM pairs p JOIN sizes a ON a.product = p.product JOIN sizes b ON b.product = similar_product
+QUALIFY rank <= 10"""
+
+REFERENCE_SQL["products_with_same_buyers"] = PRODUCTS_WITH_SAME_BUYERS_SQL

@@ -1,5 +1,5 @@
 """Sales reports: customer behaviour, product performance, monthly trends, sales by country
-and category, customer retention, gross margin, and products bought together.
+and category, a sales forecast, customer retention, gross margin, and products bought together.
 
 Reports that show surrogate keys read the gold star schema. The others read silver tables,
 as numbering the dimensions would change nothing in them.
@@ -11,6 +11,8 @@ dimension attributes onto the much smaller aggregate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +98,36 @@ def sales_trends_approx(fact: DataFrame, sketch_bits: int = SKETCH_BITS) -> Data
     )
 
 
+def sales_forecast(fact: DataFrame, as_of: date, months: int = 6, years: int = 3) -> DataFrame:
+    """Expected sales per product category for the next ``months`` months, the one of ``as_of`` first.
+
+    A category's forecast is its mean sales per day over the last ``years`` years (or since its
+    first sale), times the days of the month and the season: how far that calendar month lay
+    above the mean of the same years in all categories together. One category's months vary
+    too much by chance to have a season of their own. Only orders before the month of ``as_of``
+    count; a category that last sold earlier than those years gets 0.
+    """
+    start = as_of.replace(day=1)
+    since = start.replace(year=start.year - years, day=1)
+    sold = _order_month(fact.filter(F.col("order_date") < F.lit(start))).groupBy("category", "order_month").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("sales"))
+    recent = F.when(F.col("order_month") >= F.lit(since), F.col("sales")).otherwise(0)
+    days = F.datediff(F.lit(start), F.greatest(F.lit(since), F.min("order_month")))
+    rates = sold.groupBy("category").agg((F.sum(recent) / days).alias("per_day"))
+
+    calendar = fact.sparkSession.range(-12 * years, months).select(
+        F.add_months(F.lit(start), F.col("id").cast("int")).alias("month")).withColumn("days", F.dayofmonth(F.last_day("month")))
+    total = sold.groupBy("order_month").agg(F.sum("sales").alias("sales"))
+    past = calendar.filter(F.col("month") < F.lit(start)).join(total, F.col("month") == F.col("order_month"), "left")
+    per_day = F.coalesce(F.sum("sales"), F.lit(0)) / F.sum("days")
+    seasons = past.groupBy(F.month("month").alias("nth")).agg(per_day.alias("in_month")).withColumn(
+        "season", F.col("in_month") / F.nullif(F.avg("in_month").over(Window.partitionBy()), F.lit(0.0)))
+    ahead = calendar.filter(F.col("month") >= F.lit(start)).join(seasons, F.month("month") == F.col("nth"))
+    forecast = F.col("per_day") * F.col("days") * F.coalesce("season", F.lit(1.0))
+    return rates.join(F.broadcast(ahead)).select(  # one row per month ahead
+        "category", F.col("month").alias("order_month"), F.greatest(forecast, F.lit(0.0)).alias("forecast"))
+
+
 def sales_by_country_category(
     fact: DataFrame,
     dim_customers: DataFrame,

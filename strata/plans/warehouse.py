@@ -47,11 +47,6 @@ def read_parquet_layer(spark: SparkSession, folder: str) -> Layer:
     })
 
 
-def read_catalog_layer(spark: SparkSession, database: str) -> Layer:
-    """Read the six tables of one layer from a catalog database."""
-    return Layer(**{name: spark.table(f"{database}.{name}") for name in M.SOURCE_TABLES})
-
-
 def cleanse(bronze: Layer, as_of: datetime, on_error: OnError = "raise") -> Layer:
     """The silver layer computed from the bronze one (lazy; nothing is written)."""
     return Layer(**{

@@ -11,7 +11,7 @@ import pytest
 
 from compare import as_multiset, duckdb_over, spark_rows
 from strata.operators.matching import nearest_keys
-from strata.plans import analytics, queries
+from strata.plans import analytics, queries, reports
 from strata.plans.reference_sql import (
     DIM_PRODUCTS_SQL,
     FACT_SALES_SQL,
@@ -19,6 +19,7 @@ from strata.plans.reference_sql import (
     SUGGEST_PRODUCT_NUMBERS_SQL,
     TIME_TO_NEXT_ORDER_SQL,
 )
+from strata.plans.warehouse import cleanse, read_parquet_layer
 
 SALES_SCHEMA = "sls_cust_id bigint, sls_order_dt date, sls_prd_key string"
 
@@ -107,6 +108,40 @@ def test_active_buyers_within_five_percent(spark, tables_root):
         assert all(abs(r[f"buyers_{span}"] - exact[r.day]) <= max(1, 0.05 * exact[r.day]) for r in got)
 
 
+def test_buyers_dealt_to_lots_count_every_pair_once(spark, tables_root, monkeypatch):
+    silver = cleanse(read_parquet_layer(spark, str(tables_root / "sf0.001")), queries.AS_OF, "null")
+    tables = silver.crm_sales_details, silver.crm_prd_info, silver.crm_cust_info
+    whole = as_multiset(spark_rows(analytics.products_with_same_buyers(*tables)))
+    monkeypatch.setattr(analytics, "PRODUCTS_AT_ONCE", 2)
+    assert as_multiset(spark_rows(analytics.products_with_same_buyers(*tables))) == whole
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_forecast_is_nearer_than_last_year(spark, tables_root, folder):
+    rows = duckdb_over(tables_root / folder).execute(f"""
+        SELECT category, date_trunc('month', order_date)::DATE, coalesce(sum(sales_amount), 0)::DOUBLE
+        FROM ({FACT_SALES_SQL}) f LEFT JOIN ({DIM_PRODUCTS_SQL}) p USING (product_key) GROUP BY 1, 2""").fetchall()
+    actual = {(category, month): sales for category, month, sales in rows}
+    got = queries.sales_forecast(spark, str(tables_root / folder)).collect()
+    assert {(r.category, r.order_month.month) for r in got} == {
+        (c, n) for c, m in actual if m and m.year < 2026 for n in range(1, 7)} and len(got) % 6 == 0
+
+    def error(forecast) -> float:
+        return sum(abs(forecast(r) - actual.get((r.category, r.order_month), 0)) for r in got)
+
+    assert error(lambda r: r.forecast) <= error(lambda r: actual.get((r.category, r.order_month.replace(year=2025)), 0))
+
+
+def test_forecast_follows_the_season_and_ignores_later_orders(spark):
+    # Made-up sales: one a day, twice as much in June, and orders after the forecast's start.
+    days = spark.range(1096).selectExpr("'A' category", "date_add(date'2023-01-01', int(id)) order_date").selectExpr(
+        "*", "if(month(order_date) = 6, 20, 10) sales_amount")
+    later = spark.sql("SELECT 'A' category, date'2026-02-01' order_date, 1000000 sales_amount UNION ALL SELECT 'B', date'2010-05-05', 7")
+    got = {(r.category, r.order_month.month): r.forecast for r in reports.sales_forecast(days.unionByName(later), dt.date(2026, 1, 1)).collect()}
+    assert got["A", 6] / 30 == pytest.approx(2 * got["A", 1] / 31, rel=1e-9) and got["A", 1] == pytest.approx(310, rel=0.01)
+    assert len(got) == 12 and got["B", 3] == 0
+
+
 def test_analytics_of_no_sales(spark, tables_root):
     none = queries.silver_sales(spark, str(tables_root / "sf0.001")).limit(0)
     for report in (analytics.time_to_next_order, analytics.customer_scores, lambda s: analytics.active_buyers(analytics.buyer_days(s))):
