@@ -4,6 +4,10 @@ Each source gets a mean repetition rate that brings its share of all characters
 target. A document's number of copies is that Poisson distribution inverted at a uniform
 number from a hash of the document, so it is the same in every run and on every
 executor, and no source has to be sorted, counted out or gathered anywhere.
+
+A Poisson count is the sum of independent ones with smaller means. High rates are therefore
+split into parts of at most :data:`PART_RATE` copies on average, which are drawn one by one
+and spread over the tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import written
 
-#: Mean number of copies from which counts are drawn by formula: a list of steps would get long.
-MANY = 1000.0
+#: Highest mean number of copies that is drawn at once.
+PART_RATE = 64.0
+#: Copy numbers of one part; no part comes near so many copies.
+PART_COPIES = 1000
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, temperature: float,
@@ -51,13 +57,6 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
 
 
-def many_copies(rate: Column, u: Column, v: Column) -> Column:
-    """A Poisson count of mean :data:`MANY` or more from two uniform numbers: a normal one, and
-    the first correction for the Poisson distribution's skew."""
-    z = F.sqrt(-2 * F.ln(1 - u)) * F.cos(2 * F.pi() * v)
-    return F.rint(rate + F.sqrt(rate) * z + (z * z - 1) / 6).cast("int")
-
-
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.7,
                 epochs: float = 1.0, most_repeats: float | None = None, seed: int = 42, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -69,27 +68,30 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tem
     is repeated so many times on average at most, and a source so small that this binds
     stays below its target.
 
-    Returns the columns of ``docs`` and ``copy``, counting a row's copies from 1 (it replaces
-    a column of that name). A null source is a source of its own, null texts count no
+    With a rate of 1, a row has no copy with a probability of 37%, as Poisson counts do; the
+    higher ``epochs``, the fewer rows are left out.
+
+    Returns the columns of ``docs`` and ``copy``, a number that tells a row's copies apart (it
+    replaces a column of that name). A null source is a source of its own, null texts count no
     characters, a source without characters is repeated ``epochs`` times on average,
     equal rows get equal counts, and an empty table gives no rows.
     """
     rates = repetition_rates(docs, weights, temperature, epochs, most_repeats, source_col, text_col)
     # Written, so that its size is known: Spark then sends it to all tasks only if it is small.
-    listed = F.when(F.col("rate") < MANY, poisson_steps(F.col("rate")))
-    steps = written(rates.select("source", F.col("rate").alias("__rate"), listed.alias("__steps")), "rates")
+    parts = F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1))
+    steps = written(rates.select("source", parts.alias("__parts"), poisson_steps(F.col("rate") / parts).alias("__steps")), "rates")
+    most_parts = steps.agg(F.max("__parts")).first()[0] or 1
     steps = steps.withColumnRenamed("source", "__source")
     joined = docs.join(steps, docs[source_col].eqNullSafe(steps["__source"]))
-
-    def uniform(salt: int) -> Column:
-        row_hash = F.xxhash64(F.lit(salt), F.col(id_col), F.col(text_col))
-        return F.shiftrightunsigned(row_hash, 11) / F.lit(float(1 << 53))
-
-    few = F.expr("size(filter(__steps, s -> s <= __u))")
-    many = many_copies(F.col("__rate"), F.col("__u"), uniform(seed + 2))
-    counted = joined.withColumn("__u", uniform(seed)).withColumn(
-        "__copies", F.when(F.col("__rate") < MANY, few).otherwise(many)).filter("__copies > 0")
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    drawn = joined.withColumn("__part", F.explode(F.sequence(F.lit(1), F.col("__parts"))))
+    row_hash = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col), F.col("__part"))
+    if most_parts > 1:
+        drawn = drawn.repartition(row_hash)
+    uniform = F.shiftrightunsigned(row_hash, 11) / F.lit(float(1 << 53))
+    counted = drawn.withColumn("__u", uniform).withColumn(
+        "__copies", F.expr("size(filter(__steps, s -> s <= __u))")).filter("__copies > 0")
+    first = (F.col("__part") - 1) * PART_COPIES
+    copies = counted.withColumn("copy", F.explode(F.sequence(first + 1, first + F.col("__copies"))))
     order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"), F.col("__u"))
     shuffled = copies.withColumn("__order", order).select(
         *[c for c in docs.columns if c != "copy"], "copy", "__order")
