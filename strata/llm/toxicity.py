@@ -175,13 +175,13 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def learn_lexicon(texts: DataFrame, labels: DataFrame, max_docs: int = 6000, chance: float = 1e-6,
-                  max_candidates: int = 5000) -> Lexicon:
+                  times_as_common: float = 100) -> Lexicon:
     """Learn from at most ``max_docs`` labelled documents of either class, chosen by a hash.
 
     ``texts`` has doc_id and text, ``labels`` has doc_id and toxic. A term needs so many toxic
     documents that, with labels dealt at random, they would be all toxic with a probability
-    of at most ``chance``. All that reaches the driver is bounded by ``max_docs`` and
-    ``max_candidates``.
+    of at most ``chance``, and must be ``times_as_common`` among toxic documents as among others.
+    All that reaches the driver comes from the chosen documents, so ``max_docs`` bounds it.
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -204,8 +204,8 @@ def learn_lexicon(texts: DataFrame, labels: DataFrame, max_docs: int = 6000, cha
     terms = written(terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
     n_toxic, n_all = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     min_docs = max(3, log(chance) / log((n_toxic + 1) / (n_all + 2)))
-    rows = terms.filter((F.col("toxic") >= min_docs) & (F.col("toxic") >= 20 * F.col("clean"))).orderBy(
-        F.desc("toxic"), "term").limit(max_candidates).collect()
+    shares = F.col("toxic") / max(n_toxic, 1), F.col("clean") / max(n_all - n_toxic, 1)
+    rows = terms.filter((F.col("toxic") >= min_docs) & (shares[0] >= times_as_common * shares[1])).collect()
     chosen_terms = choose_terms({r["term"]: r["toxic"] for r in rows})
     lexicon = Lexicon(chosen_terms)
 
