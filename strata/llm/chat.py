@@ -79,8 +79,9 @@ def format_conversations(replies: DataFrame, branches: int = 1, trained_role: st
     Returns tree, leaf, rank, ``formatted`` and ``pieces``: its consecutive parts as (text,
     loss), where loss marks what a model learns to say, the texts of ``trained_role``. Control
     strings within texts and roles are escaped; :func:`read_turns` gives the originals back.
-    A null text or role is empty, and an empty table gives no rows.
+    A null text or role is empty, a null tree is a tree of its own, and an empty table gives no rows.
     """
+    replies = replies.withColumn("tree", F.struct("tree"))  # never null itself, so it joins
     paths = best_paths(replies, branches)
     said = paths.join(replies.select("tree", "node", "role", "text"), ["tree", "node"])
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
@@ -93,7 +94,7 @@ def format_conversations(replies: DataFrame, branches: int = 1, trained_role: st
         piece(F.concat(F.lit(START), escape(role), F.lit(MIDDLE)), no),
         piece(escape(text), role == trained_role), piece(F.lit(END), no)).alias("pieces"))
     whole = said.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    return whole.select("tree", "leaf", "rank", F.flatten("turns.pieces").alias("pieces")).withColumn(
+    return whole.select("tree.tree", "leaf", "rank", F.flatten("turns.pieces").alias("pieces")).withColumn(
         "formatted", F.array_join("pieces.text", ""))
 
 
