@@ -1,6 +1,6 @@
-"""Removing long passages that occur more than once, by blockwise sorting of suffixes.
+"""Removing long passages that occur more than once, by comparing hashes of windows in buckets.
 
-Two suffixes tie if they share their first :data:`WINDOW` bytes, and a tie makes those bytes
+No suffixes are sorted: only whether two of them tie matters here, not their order. Two suffixes tie if they share their first :data:`WINDOW` bytes, and a tie makes those bytes
 repeated. Comparing every suffix that far would move each text hundreds of times, so only a
 cover sample is named: positions such that two tying suffixes always have one at the same
 small distance. A difference cover has that property for all pairs of suffixes. Here only

@@ -12,7 +12,7 @@ import re
 from array import array
 from functools import lru_cache
 
-#: Letters followed by plain punctuation; such a word is two units for the tokenizer.
+#: Letters followed by plain punctuation; such a word is two units for most tokenizers.
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
 _PLAIN_WORD = re.compile(r"[A-Za-z]+")
 #: Words a worker keeps before it starts again, about 200 MB.
@@ -35,6 +35,8 @@ class WordIds(dict):
         probe = ["One word,", "another's", "  word\n\t2nd"]
         parts = [i for text in probe for w in text.split(" ") for i in self._ids(w)]
         self.by_word = parts == self._ids(" ".join(probe))
+        self.marks_apart = all(self._ids(w + m) == self._ids(w) + self._ids(m)
+                               for w in ("word", "end", "A", "été") for m in (".", ",", "?!", "..."))
         # Nothing but lower-casing happens to plain letters before the merges, if these agree.
         self.model = self.tokenizer.model
         self.plain = all(self._merged(w) == self._ids(w) for w in ("word", "Another", "QUIXOTRY", "abcdefgh"))
@@ -48,7 +50,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
-        if found := _WORD_AND_MARKS.fullmatch(word):
+        if self.marks_apart and (found := _WORD_AND_MARKS.fullmatch(word)):
             ids = self[found[1]] + self[found[2]]
         elif self.plain and _PLAIN_WORD.fullmatch(word):
             ids = array("I", self._merged(word)).tobytes()

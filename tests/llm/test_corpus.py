@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from strata.llm import chat, exact, merkle, mixture, packing, repeats, simhash,
 from strata.llm.common import new_folder
 from strata.llm.components import connected_components
 from strata.llm.token_files import read_token_files, with_checksums, write_token_files
+from strata.llm.tokens import WordIds, default_tokenizer
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi".split()
 SCHEMA = "doc_id bigint, text string, source string, component string, copy string, name string"
@@ -154,6 +156,60 @@ def test_mixture_lifts_tiny_sources_to_their_weights(spark, small):
     assert mixture.mix_sources(docs, weights, most_repeats=2).filter("source = 'small'").count() < 5 * small + 10
 
 
+@pytest.mark.parametrize("rate", [0.3, 2.0, 63.9])
+def test_copies_match_the_inverted_distribution(spark, rate):
+    docs = spark.range(3000).selectExpr("id doc_id", "'x' text", "'s' source")
+    drawn = mixture.mix_sources(docs, epochs=rate, seed=5).groupBy("doc_id").count()
+    hashed = docs.select("doc_id", mixture.F.xxhash64(mixture.F.lit(5), "doc_id", "text", mixture.F.lit(1).cast("bigint")).alias("h"))
+    got = {r.doc_id: (r.h, r["count"]) for r in hashed.join(drawn, "doc_id", "left").collect()}
+    for h, count in got.values():
+        u, k, p = ((h % (1 << 64)) >> 11) / (1 << 53), 0, math.exp(-rate)
+        below = p
+        while below <= u:
+            k += 1
+            p *= rate / k
+            below += p
+        assert (count or 0) == k
+
+
+def test_a_million_copies_of_one_document(spark):
+    docs = spark.createDataFrame([(1, "x", "s"), (2, None, "s")], "doc_id bigint, text string, source string")
+    mixed = mixture.mix_sources(docs, epochs=500_000.0)
+    got = {r.doc_id: (r.n, r.different) for r in mixed.groupBy("doc_id").agg(
+        mixture.F.count("copy").alias("n"), mixture.F.count_distinct("copy").alias("different")).collect()}
+    assert all(abs(n - 500_000) < 6 * 500_000 ** 0.5 and n == different for n, different in got.values()) and len(got) == 2
+
+
+def test_ids_of_a_tokenizer_that_keeps_marks_with_words(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    vocabulary = {w: i for i, w in enumerate(["?", "word", "end", ",", ".", "word,", "end."])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    ids = np.frombuffer(WordIds(str(tmp_path / "words.json")).encode("word, end. word"), "<u4")
+    assert ids.tolist() == tokenizer.encode("word, end. word").ids == [5, 6, 1]
+
+
+def test_token_ids_equal_those_of_the_library(docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for text in [*map(_text, docs.collect()), "Don't stop, été!? x.y  \t(end)... 3,5 日本"]:
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(WordIds(default_tokenizer()).encode(text), "<u4").tolist() == want
+
+
+def test_conversations_without_an_id_stay(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(None, 1, "user", "hi"), (None, 2, "assistant", "yes"), (3, 1, "user", "ho")],
+                                  "conv_id bigint, turn int, role string, text string")
+    got = chat.conversation_digests(chat.format_conversations(chat.thread_replies(turns))).collect()
+    digest = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_sha256) for r in got}
+    assert digest == {None: (2, hashlib.sha256(b"user\nhi\nassistant\nyes\n").hexdigest(), hashlib.sha256(b"yes").hexdigest()),
+                      3: (1, hashlib.sha256(b"user\nho\n").hexdigest(), hashlib.sha256(b"").hexdigest())}
+
+
 def test_toxic_terms_misspellings_and_quotes(spark, nothing):
     lexicon = toxicity.Lexicon(["nitwit", "dolt*"])  # mild words made up as the test's lexicon
     kinds = {w: lexicon.kind(w) for w in ("nitwit", "nitwt", "nitwiit", "nltwit", "ntiwit", "nits", "doltish", "dol")}
