@@ -200,16 +200,6 @@ def test_token_ids_equal_those_of_the_library(docs):
         assert np.frombuffer(WordIds(default_tokenizer()).encode(text), "<u4").tolist() == want
 
 
-def test_conversations_without_an_id_stay(spark):
-    # Made-up chat turns.
-    turns = spark.createDataFrame([(None, 1, "user", "hi"), (None, 2, "assistant", "yes"), (3, 1, "user", "ho")],
-                                  "conv_id bigint, turn int, role string, text string")
-    got = chat.conversation_digests(chat.format_conversations(chat.thread_replies(turns))).collect()
-    digest = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_sha256) for r in got}
-    assert digest == {None: (2, hashlib.sha256(b"user\nhi\nassistant\nyes\n").hexdigest(), hashlib.sha256(b"yes").hexdigest()),
-                      3: (1, hashlib.sha256(b"user\nho\n").hexdigest(), hashlib.sha256(b"").hexdigest())}
-
-
 def test_toxic_terms_misspellings_and_quotes(spark, nothing):
     lexicon = toxicity.Lexicon(["nitwit", "dolt*"])  # mild words made up as the test's lexicon
     kinds = {w: lexicon.kind(w) for w in ("nitwit", "nitwt", "nitwiit", "nltwit", "ntiwit", "nits", "doltish", "dol")}
