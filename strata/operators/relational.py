@@ -185,25 +185,19 @@ def not_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column
     * ``other`` holds a NULL key: nothing is returned;
     * otherwise rows whose key is NULL or matches are removed.
 
-    A one-row summary of ``other`` (row and NULL counts) picks the case; the membership
-    test itself is a ``left_anti`` join against the distinct keys of ``other`` (reduced
-    in each task first), which may be a shuffle join: Spark's own null-aware ``NOT IN``
-    would always broadcast ``other``, whatever its size.
+    A one-row summary of ``other`` (row and NULL counts), a subquery of the same job, picks the
+    case; the membership test itself is a ``left_anti`` join against the distinct keys of
+    ``other`` (reduced in each task first), which may be a shuffle join: Spark's own null-aware
+    ``NOT IN`` would always broadcast ``other``, whatever its size.
     """
-    right_key = key_expr(other, other_key)
-    summary = other.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(right_key.isNull()).alias("nulls"),
-    ).first()
-    if summary["rows"] == 0:
-        return df
-    if summary["nulls"] > 0:
-        return df.filter(F.lit(False))
+    keys = other.select(key_expr(other, other_key).alias(_JOIN_KEY))
+    missing = F.col(_JOIN_KEY).isNull()
+    state = keys.agg(F.when(F.count(F.lit(1)) == 0, "empty").when(F.count_if(missing) > 0, "null").otherwise(
+        "keys")).scalar()
     left = df.withColumn(_JOIN_KEY, key_expr(df, key))
-    right = other.select(right_key.alias(_JOIN_KEY)).distinct()
     return (
-        left.filter(F.col(_JOIN_KEY).isNotNull())
-        .join(right, on=_JOIN_KEY, how="left_anti")
+        left.filter((state == "empty") | ((state == "keys") & ~missing))
+        .join(keys.distinct(), on=_JOIN_KEY, how="left_anti")
         .drop(_JOIN_KEY)
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -30,6 +30,7 @@ from strata.operators.relational import distinct_values, not_in
 from strata.plans import gold as G
 from strata.plans import model as M
 from strata.plans.warehouse import Gold, Layer
+from strata.session import checkpoint_dir
 
 # The oldest birth date the demographic range check accepts. It is stricter than the
 # cleansing rule (1900-01-01): customers born before 1924 are flagged for review.
@@ -398,34 +399,61 @@ def row_rules() -> dict[str, tuple[str, str, Column]]:
     }
 
 
-def count_found(checks: list[Check], layers: Mapping[str, Layer], run: Callable[[Check], DataFrame]) -> DataFrame:
+def count_found(checks: list[Check], layers: Mapping[str, Layer], run: Callable[[Check], DataFrame],
+                counted: DataFrame | None = None) -> DataFrame:
     """check_name, layer, kind and rows found. Checks that judge rows alone share one
-    aggregate per table; ``run`` gives the rows that any other check finds."""
+    aggregate per table; ``run`` gives the rows that any other check finds, unless the one row
+    of ``counted`` has a column with its count."""
     def row(check: Check, rows: Column) -> Column:
         return F.struct(F.lit(check.name).alias("check_name"), F.lit(check.layer).alias("layer"),
                         F.lit(check.kind).alias("kind"), rows.alias("rows"))
 
     rules, shared, parts = row_rules(), defaultdict(list), []
+    known = [c for c in checks if counted is not None and c.name in counted.columns]
     for check in checks:
         if check.name in rules:
             layer, table, broken = rules[check.name]
             shared[layer, table].append(row(check, F.count_if(broken)))
-        else:
+        elif check not in known:
             parts.append(run(check).agg(F.array(row(check, F.count(F.lit(1)))).alias("found")))
     for (layer, table), rows in shared.items():
         parts.append(layers[layer].table(table).agg(F.array(*rows).alias("found")))
+    if known:
+        parts.append(counted.select(F.array(*[row(c, F.col(c.name)) for c in known]).alias("found")))
     return reduce(DataFrame.union, parts).select(F.inline("found"))
 
 
-def quality_report(bronze: Layer, silver: Layer, gold_model: Callable[[], Gold], as_of: datetime) -> DataFrame:
+def count_fact_orphans(silver: Layer) -> DataFrame:
+    """How many fact lines lack a product and a customer, one column per check.
+
+    Sales are reduced to customer and product pairs and weighted by how often each occurs in
+    its dimension, so neither the dimensions nor the fact are built.
+    """
+    pairs = silver.crm_sales_details.groupBy("sls_cust_id", match_key("sls_prd_key").alias("number")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    buyers = G.customer_countries(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101).groupBy(
+        "cst_id").agg(F.sum("copies").alias("buyers"))
+    items = G.product_categories(silver.crm_prd_info, silver.erp_px_cat_g1v2).groupBy("prd_key").agg(
+        F.sum("copies").alias("items"))
+    joined = pairs.join(buyers, pairs["sls_cust_id"] == buyers["cst_id"], "left").join(
+        items, pairs["number"] == items["prd_key"], "left")
+    fact_lines = F.col("lines") * F.coalesce("buyers", F.lit(1)) * F.coalesce("items", F.lit(1))
+    return joined.agg(*[F.coalesce(F.sum(F.when(F.col(found).isNull(), fact_lines)), F.lit(0)).alias(name)
+                        for name, found in (("check_fact_orphans", "items"), ("check_fact_customer_orphans", "buyers"))])
+
+
+def quality_report(bronze: Layer, silver: Layer, as_of: datetime) -> DataFrame:
     """One row per check: its name, layer, kind, the rows it found and whether it passed.
 
-    ``passed`` is NULL for profiles and previews, which are read, not judged. Reference
-    checks look for NULL keys, and the gold model numbers its dimensions, in jobs of their
-    own while the report is put together; all counts are then one job.
+    ``passed`` is NULL for profiles and previews, which are read, not judged. The cleaned
+    customers and products, which many checks read, are first written to the checkpoint folder;
+    all counts are then one job.
     """
+    checkpoint_dir(silver.crm_cust_info.sparkSession)
+    silver = replace(silver, crm_cust_info=silver.crm_cust_info.drop("dwh_create_date").checkpoint(),
+                     crm_prd_info=silver.crm_prd_info.drop("dwh_create_date").checkpoint())
     found = count_found(ALL_CHECKS, {"bronze": bronze, "silver": silver},
-                        lambda check: check.run(bronze, silver, gold_model, as_of))
+                        lambda check: check.run(bronze, silver, None, as_of), count_fact_orphans(silver))
     return found.withColumn("passed", F.when(F.col("kind") == "violation", F.col("rows") == 0))
 
 

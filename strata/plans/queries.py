@@ -8,8 +8,6 @@ and ``on_error="null"``, so a rerun over the same files gives the same rows.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import analytics as A
@@ -354,4 +352,4 @@ def check_silver_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze, silver and gold check, one row per check."""
     bronze, silver = _layers(spark, folder)
-    return C.quality_report(bronze, silver, cache(lambda: build_gold(silver)), AS_OF)
+    return C.quality_report(bronze, silver, AS_OF)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import match_key
-from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions
+from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions, enrich
+from strata.session import checkpoint_dir
 
 # Sketches of 2**16 registers: the relative error of a distinct count is about 0.4%, and
 # small counts are kept exactly.
@@ -174,18 +175,22 @@ def sales_by_country_category_unkeyed(sales: DataFrame, countries: DataFrame, ca
         F.sum(F.col("lines") * copies).alias("lines"), F.sum(F.col("sales") * copies).alias("total_sales"))
 
 
-def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_retention(sales: DataFrame, customers: DataFrame,
+                       broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Of the customers who first ordered in a month, how many order again in each later one.
 
     Reads silver sales lines with an order date and a known customer. ``orders`` counts
     distinct order numbers, so repeated lines change nothing.
     """
+    checkpoint_dir(sales.sparkSession)
     month = F.trunc("sls_order_dt", "month")
-    dated = sales.select("sls_cust_id", month.alias("month"), "sls_ord_num").filter("month is not null").distinct()
-    orders = dated.join(customers, dated["sls_cust_id"] == customers["cst_id"], "left_semi")
-    first = orders.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
+    orders = sales.select("sls_cust_id", month.alias("month"), "sls_ord_num").filter("month is not null").distinct()
+    # One row per customer, whatever they ordered; a customer with very many orders is spread when they meet.
+    first = sales.groupBy(F.col("sls_cust_id").alias("buyer")).agg(F.min(month).alias("cohort_month")).join(
+        customers, F.col("buyer") == customers["cst_id"], "left_semi").checkpoint()
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    counts = orders.join(first, "sls_cust_id").groupBy("cohort_month", since.alias("months_since")).agg(
+    counts = enrich(orders, first, "sls_cust_id", "buyer", "inner", broadcast_max_rows).groupBy(
+        "cohort_month", since.alias("months_since")).agg(
         F.count_distinct("sls_cust_id").alias("customers"), F.count_distinct("sls_ord_num").alias("orders"))
     # Everybody of a cohort orders in its first month.
     size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))

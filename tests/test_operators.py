@@ -194,3 +194,13 @@ def test_shuffled_lookup_salts_hot_keys_and_keeps_every_pair(spark):
     want = sorted(map(tuple, plain.select("k", "n", "v").collect()), key=str)
     assert sorted(map(tuple, salted.select("k", "n", "v").collect()), key=str) == want
     assert len(want) == 2000 * 2 + 500 + 1
+
+
+def test_customer_retention_is_the_same_when_customers_are_too_many_to_broadcast(spark, tables_root):
+    from strata.plans import queries, reports
+
+    folder = str(tables_root / "odd")
+    silver = queries.silver_sales(spark, folder), queries.silver_customers(spark, folder)
+    spread = reports.customer_retention(*silver, broadcast_max_rows=0)
+    wanted = {tuple(r) for r in queries.customer_retention(spark, folder).collect()}
+    assert wanted and {tuple(r) for r in spread.collect()} == wanted

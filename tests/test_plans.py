@@ -33,7 +33,10 @@ def folder(tables_root):
 def test_no_python_evaluation_and_no_single_partition(spark, folder, name):
     text = plan_text(getattr(queries, name)(spark, folder))
     assert not any(node in text for node in PYTHON_NODES), name
-    assert "SinglePartition" not in text, name
+    plan, _, subqueries = text.partition("===== Subqueries =====")
+    assert "SinglePartition" not in plan, name
+    # A one-row summary of another table: one partial count per task meets in one partition.
+    assert subqueries.count("Arguments: SinglePartition") <= subqueries.count("Functions [2]: [partial_count"), name
 
 
 def test_quality_report_moves_one_partial_count_per_task(spark, folder):
