@@ -43,7 +43,7 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
 
     ``replies`` has tree, node, parent (null for a root) and score. A path's score is the mean
     of its nodes'; ties go to the smaller leaf. Returns tree, leaf, rank (from 1), node and
-    height (steps above the leaf). A missing parent makes its child a root, a null score counts
+    height (steps above the leaf). Trees must not be null. A missing parent makes its child a root, a null score counts
     as zero, and nodes on a cycle are on no path.
     """
     nodes = written(replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), "nodes")
@@ -79,8 +79,12 @@ def format_conversations(replies: DataFrame, branches: int = 1, trained_role: st
     Returns tree, leaf, rank, ``formatted`` and ``pieces``: its consecutive parts as (text,
     loss), where loss marks what a model learns to say, the texts of ``trained_role``. Control
     strings within texts and roles are escaped; :func:`read_turns` gives the originals back.
-    A null text or role is empty, and an empty table gives no rows.
+    A null text or role is empty, rows with a null tree are one tree, and an empty table gives
+    no rows.
     """
+    # Joins never match a null, so trees go by a text that is empty only for the null one.
+    tree, kind = F.col("tree"), replies.schema["tree"].dataType
+    replies = replies.withColumn("tree", F.coalesce(F.concat(F.lit("="), tree.cast("string")), F.lit("")))
     paths = best_paths(replies, branches)
     said = paths.join(replies.select("tree", "node", "role", "text"), ["tree", "node"])
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
@@ -93,7 +97,8 @@ def format_conversations(replies: DataFrame, branches: int = 1, trained_role: st
         piece(F.concat(F.lit(START), escape(role), F.lit(MIDDLE)), no),
         piece(escape(text), role == trained_role), piece(F.lit(END), no)).alias("pieces"))
     whole = said.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    return whole.select("tree", "leaf", "rank", F.flatten("turns.pieces").alias("pieces")).withColumn(
+    named = F.when(tree != "", F.substring(tree, 2, 1 << 30).cast(kind)).alias("tree")
+    return whole.select(named, "leaf", "rank", F.flatten("turns.pieces").alias("pieces")).withColumn(
         "formatted", F.array_join("pieces.text", ""))
 
 

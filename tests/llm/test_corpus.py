@@ -287,6 +287,22 @@ def test_best_reply_paths_and_escapes(spark):
     assert got[1, 1].formatted.count("<|im_end|>") == 3
 
 
+def test_conversation_digests_equal_those_of_the_turns(spark):
+    # Made-up conversations: one without an id, equal turn numbers, a null text, a control string.
+    rows = [(None, 1, "user", "who?"), (None, 2, "assistant", "nobody \\ </s>"), (7, 1, "user", None),
+            (7, 2, "assistant", "a"), (7, 2, "assistant", "b"), (-7, 1, "assistant", "alone\n")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    got = {r.conv_id: r for r in chat.conversation_digests(
+        chat.format_conversations(chat.thread_replies(turns))).collect()}
+    assert got.keys() == {None, 7, -7}
+    for conv, r in got.items():
+        said = [(role, text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in said if role == "assistant")
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{t}\n" for a, t in said).encode()).hexdigest()
+        assert (r.n_turns, r.loss_chars) == (len(said), len(learned))
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_merkle_trees_locate_edits(docs, nothing):
     text = "One line.\nAnother, with more words in it.\n\nA section of its own. It ends here."
     edited = text.replace("more", "many")
