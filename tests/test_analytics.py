@@ -116,6 +116,27 @@ def test_buyers_dealt_to_lots_count_every_pair_once(spark, tables_root, monkeypa
     assert as_multiset(spark_rows(analytics.products_with_same_buyers(*tables))) == whole
 
 
+def _most_rows(plan) -> int:
+    """The rows of the step with the most rows in a plan that has run."""
+    while (kind := plan.getClass().getSimpleName()) == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        plan = plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan()
+    rows = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *(_most_rows(below.apply(i)) for i in range(below.size()))])
+
+
+def test_a_buyer_of_everything_pairs_no_products(spark):
+    # Made-up sales: buyer 0 has every product, each other buyer two neighbouring ones.
+    n, name = 1500, "P{:04}".format
+    lines = [(0, name(i)) for i in range(n)] + [(i + 1, name(i + step)) for i in range(n - 1) for step in (0, 1)]
+    sales = spark.createDataFrame(lines, "sls_cust_id long, sls_prd_key string")
+    products = spark.createDataFrame([(name(i), None) for i in range(n)], "prd_key string, prd_end_dt date")
+    found = analytics.products_with_same_buyers(sales, products, spark.range(n).toDF("cst_id"))
+    got = [(r.similar_product, r.common_buyers, r.overlap) for r in sorted(found.collect(), key=lambda r: r.rank) if r["product"] == name(5)]
+    assert got == [(name(i), 2, 0.5) for i in (4, 6)] + [(name(i), 1, 0.25) for i in (0, n - 1)] + [(name(i), 1, 0.2) for i in (1, 2, 3, 7, 8, 9)]
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) <= 10 * n
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 def test_forecast_is_nearer_than_last_year(spark, tables_root, folder):
     rows = duckdb_over(tables_root / folder).execute(f"""
