@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from strata.plans import queries
+from strata.plans import gold, queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -68,3 +68,12 @@ def test_fact_never_shuffles_the_sales_lines(spark, folder):
 def test_scans_read_only_needed_columns(spark, folder):
     text = plan_text(queries.check_bronze_product_cost(spark, folder))
     assert "ReadSchema: struct<prd_cost:int>" in text
+
+
+@pytest.mark.parametrize("name", ["order_value_quantiles", "sales_forecast"])
+def test_reports_without_customers_meet_few_of_them(spark, folder, name, monkeypatch):
+    # Too many customers to broadcast: the sales lines still aren't dealt out by customer.
+    monkeypatch.setattr(gold.fact_sales, "__defaults__", (10,))
+    monkeypatch.setattr("strata.plans.warehouse.build_gold.__defaults__", (10,))
+    text = plan_text(getattr(queries, name)(spark, folder))
+    assert "hashpartitioning(sls_cust_id" not in text and "hashpartitioning(__strata_join_key" not in text
