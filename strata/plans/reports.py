@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import match_key
+from strata.operators.numbering import number_rows
 from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions, enrich
 from strata.session import checkpoint_dir
 
@@ -227,17 +228,24 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
     """Pairs of current products that occur in the same order, and how much more often than chance.
 
     Reads silver tables. ``lift`` is 1 where two products meet as often as if orders were
-    filled independently. Repeated lines and product versions change nothing.
+    filled independently. Repeated lines and product versions change nothing. Products are
+    numbered in the order of their text, so baskets and pairs carry numbers only.
     """
-    current = current_versions(products, "prd_end_dt").select(match_key("prd_key").alias("product"))
-    items = sales.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).filter(
-        "order is not null").distinct().join(current, "product", "left_semi")
-    pairs = items.withColumnRenamed("product", "product_a").join(
-        items.withColumnRenamed("product", "product_b"), "order").filter("product_a < product_b").groupBy(
-        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-    single = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    n = items.agg(F.count_distinct("order")).scalar()
-    return (pairs.join(single.toDF("product_a", "orders_a"), "product_a")
-            .join(single.toDF("product_b", "orders_b"), "product_b")
+    current = current_versions(products, "prd_end_dt").select(match_key("prd_key").alias("product")).dropna().distinct()
+    numbered, known = number_rows(current, ["product"], "number")
+    places = numbered.select(F.col("number").cast("int").alias("place"), "product")
+    baskets = sales.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).filter(
+        "order is not null").join(checked_broadcast(places, known_rows=known), "product").groupBy("order").agg(
+        F.array_sort(F.collect_set("place")).alias("basket"))
+    pairs = baskets.select("basket", F.posexplode("basket").alias("at", "a")).select(
+        "a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("orders"))
+    # Place 0, which no product has, counts all orders.
+    single = baskets.select(F.explode(F.concat(F.array(F.lit(0)), "basket")).alias("place")).groupBy("place").agg(
+        F.count(F.lit(1)).alias("n"))
+    n = single.filter("place = 0").select("n").scalar()
+    named = single.join(places, "place")
+    return (pairs.join(checked_broadcast(named.toDF("a", "orders_a", "product_a"), known_rows=known), "a")
+            .join(checked_broadcast(named.toDF("b", "orders_b", "product_b"), known_rows=known), "b")
             .select("product_a", "product_b", "orders", "orders_a", "orders_b",
                     (F.col("orders") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))

@@ -77,3 +77,8 @@ def test_reports_without_customers_meet_few_of_them(spark, folder, name, monkeyp
     monkeypatch.setattr("strata.plans.warehouse.build_gold.__defaults__", (10,))
     text = plan_text(getattr(queries, name)(spark, folder))
     assert "hashpartitioning(sls_cust_id" not in text and "hashpartitioning(__strata_join_key" not in text
+
+
+def test_product_pairs_are_counted_by_number(spark, folder):
+    # Neither order lines nor pairs are dealt out with product texts.
+    assert "hashpartitioning(product" not in plan_text(queries.products_bought_together(spark, folder))
