@@ -79,6 +79,26 @@ def customer_countries(customers: DataFrame, demographics: DataFrame, locations:
     return joined.groupBy("cst_id", "cntry").agg(F.sum(copies).alias("copies"))
 
 
+def customer_copies(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """cst_id and copies: how many customer dimension rows it has."""
+    return customer_countries(customers, demographics, locations).groupBy("cst_id").agg(F.sum("copies").alias("copies"))
+
+
+def unknown_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer ids in sales that no customer has (cst_id). Each id is compared once, however often it bought."""
+    return sales.select(F.col("sls_cust_id").alias("cst_id")).dropna().distinct().join(
+        customers.select("cst_id"), "cst_id", "left_anti")
+
+
+def uncommon_customers(sales: DataFrame, customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """cst_id and copies of the customers with several dimension rows and, with 0 copies, of the unknown ones in sales.
+
+    All other customers have one row, so reports that show none needn't join them.
+    """
+    return customer_copies(customers, demographics, locations).filter("copies > 1").unionByName(
+        unknown_customers(sales, customers).withColumn("copies", F.lit(0).cast("long")))
+
+
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """prd_key in match form, cat and copies: how many product dimension rows have both."""
     cats = _repeats(categories, "id", "cat")
@@ -97,8 +117,8 @@ def unkeyed_sales(sales: DataFrame, customers: DataFrame, demographics: DataFram
     def each(rows: DataFrame) -> DataFrame:
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
-    buyers = each(customer_countries(customers, demographics, locations).groupBy("cst_id").agg(
-        F.sum("copies").alias("copies"))).select("cst_id", F.concat_ws(":", "cst_id", "copy").alias("customer_key"))
+    buyers = each(customer_copies(customers, demographics, locations)).select(
+        "cst_id", F.concat_ws(":", "cst_id", "copy").alias("customer_key"))
     items = each(product_categories(products, categories)).select("prd_key", F.col("cat").alias("category"))
     return (sales.join(items, match_key("sls_prd_key") == items["prd_key"], "left")
             .join(buyers, sales["sls_cust_id"] == buyers["cst_id"], "left")
@@ -115,8 +135,7 @@ def sales_with_product(sales: DataFrame, customers: DataFrame, demographics: Dat
     few, so the sales lines stay where they are and needn't meet every customer.
     """
     checkpoint_dir(sales.sparkSession)
-    repeated = customer_countries(customers, demographics, locations).groupBy("cst_id").agg(
-        F.sum("copies").alias("copies")).filter("copies > 1").checkpoint()
+    repeated = customer_copies(customers, demographics, locations).filter("copies > 1").checkpoint()
     cats = _repeats(categories, "id", "cat")
     items = current_versions(products, "prd_end_dt").join(cats, match_key("cat_id") == cats["id_match"], "left").select(
         match_key("prd_key").alias("number"), F.col("cat").alias("category"), F.col("prd_line").alias("product_line"),
@@ -202,7 +221,21 @@ def fact_sales(
                                "product_key", broadcast_max_rows, products.count, hot.get("sls_prd_key"))
     with_customer = lookup_keys(with_product, customers.rows, "sls_cust_id", "customer_id",
                                 "customer_key", broadcast_max_rows, customers.count, hot.get("sls_cust_id"))
-    return with_customer.select(
+    return _fact_columns(with_customer)
+
+
+def fact_without_customer(sales: DataFrame, products: Dimension, customers: DataFrame) -> DataFrame:
+    """The sales fact's lines whose customer is missing or unknown. The other lines needn't meet their customer."""
+    checkpoint_dir(sales.sparkSession)
+    unknown = unknown_customers(sales, customers).checkpoint()
+    lines = sales.join(checked_broadcast(unknown), sales["sls_cust_id"] == unknown["cst_id"], "left").filter(
+        "sls_cust_id IS NULL OR cst_id IS NOT NULL")
+    with_product = lookup_keys(lines, products.rows, "sls_prd_key", "product_number", "product_key", dim_rows=products.count)
+    return _fact_columns(with_product.withColumn("customer_key", F.lit(None).cast("long")))
+
+
+def _fact_columns(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
