@@ -140,24 +140,19 @@ def sales_by_country_category(
 ) -> DataFrame:
     """Lines and total sales amount per (customer country, product category).
 
-    The fact is first reduced to one row per (customer_key, product_key) pair; the
-    country and category are joined onto those pairs, and the pairs are summed again.
+    The category is joined first, as products are few, and the fact reduced to one row per
+    customer and category; the country is joined onto those rows, and they are summed again.
     A NULL key matches no dimension row, so its country or category is NULL.
     """
-    pairs = fact.groupBy("customer_key", "product_key").agg(
+    categories = dim_products.select(F.col("product_key").alias("__dim_key"), "category")
+    per_customer = enrich(fact.select("customer_key", "product_key", "sales_amount"), categories, "product_key", "__dim_key",
+                          broadcast_max_rows=broadcast_max_rows, lookup_rows=product_rows).groupBy("customer_key", "category").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("sales_amount").alias("total_sales"),
     )
     countries = _attributes(dim_customers, "customer_key", ["country"], customer_rows, broadcast_max_rows)
-    categories = _attributes(dim_products, "product_key", ["category"], product_rows, broadcast_max_rows)
-    with_country = pairs.join(countries, pairs["customer_key"] == countries["__dim_key"], "left") \
-        .drop("__dim_key")
-    with_category = with_country.join(categories, with_country["product_key"] == categories["__dim_key"],
-                                      "left").drop("__dim_key")
-    return with_category.groupBy("country", "category").agg(
-        F.sum("lines").cast("long").alias("lines"),
-        F.sum("total_sales").cast("long").alias("total_sales"),
-    )
+    return per_customer.join(countries, per_customer["customer_key"] == countries["__dim_key"], "left").groupBy(
+        "country", "category").agg(F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales"))
 
 
 def sales_by_country_category_unkeyed(sales: DataFrame, countries: DataFrame, categories: DataFrame) -> DataFrame:

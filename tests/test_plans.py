@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from strata.plans import gold, queries
+from strata.plans import gold, queries, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -82,3 +82,15 @@ def test_reports_without_customers_meet_few_of_them(spark, folder, name, monkeyp
 def test_product_pairs_are_counted_by_number(spark, folder):
     # Neither order lines nor pairs are dealt out with product texts.
     assert "hashpartitioning(product" not in plan_text(queries.products_bought_together(spark, folder))
+
+
+def test_stored_report_deals_out_categories_not_products(spark):
+    fact = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (None, 2, 1), (2, None, None)], "customer_key long, product_key long, sales_amount int")
+    customers = spark.createDataFrame([(1, "Norway"), (2, "Chile")], "customer_key long, country string")
+    products = spark.createDataFrame([(1, "Tents"), (2, "Tents")], "product_key long, category string")
+    report = reports.sales_by_country_category(fact, customers, products, 2, 2)
+    assert {tuple(r) for r in report.collect()} == {
+        ("Norway", "Tents", 2, 11), (None, "Tents", 1, 1), ("Chile", None, 1, None)}
+    text = plan_text(report)
+    dealt = [line for line in text.splitlines() if "hashpartitioning(customer_key" in line]
+    assert dealt and not any("product_key" in line for line in dealt)
