@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import match_key
 from strata.operators.numbering import number_rows
-from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions, enrich
+from strata.operators.relational import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, current_versions, enrich, lookup_keys
 from strata.session import checkpoint_dir
 
 # Sketches of 2**16 registers: the relative error of a distinct count is about 0.4%, and
@@ -51,20 +51,30 @@ def customer_behavior(fact: DataFrame, dim_customers: DataFrame, dim_rows: int |
     )
 
 
-def product_performance(fact: DataFrame, dim_products: DataFrame, dim_rows: int | None = None,
+def product_performance(sales: DataFrame, uncommon: DataFrame, dim_products: DataFrame, dim_rows: int | None = None,
                         broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Per product key in the fact (NULL one group): orders, buyers, units and sales."""
-    per_product = fact.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("buyers"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum("sales_amount").cast("long").alias("sales"),
-    )
+    """Per product key in the sales fact (NULL one group): orders, buyers, units and sales.
+
+    Reads silver sales. ``uncommon`` has the customers without exactly one dimension row, and how
+    many they have (see :func:`strata.plans.gold.uncommon_customers`). Orders and buyers are made
+    distinct apart from each other, with no more columns than each needs.
+    """
+    checkpoint_dir(sales.sparkSession)
+    few = checked_broadcast(uncommon.checkpoint(), broadcast_max_rows)
+    lines = lookup_keys(sales, dim_products, "sls_prd_key", "product_number", "product_key", broadcast_max_rows, dim_rows).join(
+        few, F.col("sls_cust_id") == F.col("cst_id"), "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    weight = F.greatest("copies", F.lit(1))  # a line without a customer stays
+    per_product = lines.groupBy("product_key", "sls_ord_num").agg(
+        F.sum(F.col("sls_quantity") * weight).alias("units"), F.sum(F.col("sls_sales") * weight).alias("sales")).groupBy(
+        "product_key").agg(F.count("sls_ord_num").alias("orders"), F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+    buyers = lines.filter("sls_cust_id IS NOT NULL AND copies > 0").select(
+        F.col("product_key").alias("bought"), "sls_cust_id", "copies").distinct().groupBy("bought").agg(F.sum("copies").alias("buyers"))
     attrs = _attributes(dim_products, "product_key", ["product_number", "category", "subcategory"],
                         dim_rows, broadcast_max_rows)
-    joined = per_product.join(attrs, per_product["product_key"] == attrs["__dim_key"], "left")
+    joined = per_product.join(buyers, per_product["product_key"].eqNullSafe(buyers["bought"]), "left").join(
+        attrs, per_product["product_key"] == attrs["__dim_key"], "left")
     return joined.select(
-        "product_key", "product_number", "category", "subcategory", "orders", "buyers",
+        "product_key", "product_number", "category", "subcategory", "orders", F.coalesce("buyers", F.lit(0)).alias("buyers"),
         "units", "sales",
     )
 

@@ -70,7 +70,7 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<prd_cost:int>" in text
 
 
-@pytest.mark.parametrize("name", ["order_value_quantiles", "sales_forecast", "check_fact_customer_orphans"])
+@pytest.mark.parametrize("name", ["order_value_quantiles", "sales_forecast", "check_fact_customer_orphans", "product_performance"])
 def test_reports_without_customers_meet_few_of_them(spark, folder, name, monkeypatch):
     # Too many customers to broadcast: the sales lines still aren't dealt out by customer.
     monkeypatch.setattr(gold.fact_sales, "__defaults__", (10,))
