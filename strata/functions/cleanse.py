@@ -122,11 +122,6 @@ def fill_default(c: Column | str, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def _int_div(v: Column, k: int) -> Column:
-    """Exact ``v div k`` for non-negative bigints (the remainder is removed first)."""
-    return ((v - v % F.lit(k)) / F.lit(k)).cast("long")
-
-
 def parse_int_date(c: Column | str, on_error: OnError = "raise", name: str | None = None) -> Column:
     """Turn a ``yyyyMMdd`` integer into a date.
 
@@ -134,33 +129,23 @@ def parse_int_date(c: Column | str, on_error: OnError = "raise", name: str | Non
     that passes that test but spells no calendar date (``20230231``, ``-2023011``)
     fails the job with ``on_error="raise"`` and gives NULL with ``on_error="null"``.
 
-    The digits are split with integer arithmetic and checked against the month's
-    length, which is exact and about three times cheaper than a date-format parse.
+    The digits are split with integer arithmetic, which is about three times cheaper than a
+    date-format parse. The expression is kept short, as a filter on several dates repeats it
+    and the JVM doesn't compile methods beyond 8,000 bytes.
     """
     if on_error not in ("raise", "null"):
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
-    v = _col(c).cast("long")
-    positive = v.between(F.lit(10_000_000), F.lit(99_999_999))
-    guarded = positive | v.between(F.lit(-9_999_999), F.lit(-1_000_000))
-    year = _int_div(v, 10_000).cast("int")
-    month = (_int_div(v, 100) % F.lit(100)).cast("int")
+    v, zero = _col(c), F.lit(0)
+    year = F.call_function("div", v, F.lit(10_000)).cast("int")
+    month = (F.call_function("div", v, F.lit(100)) % F.lit(100)).cast("int")
     day = (v % F.lit(100)).cast("int")
-    first_of_month = F.make_date(year, F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
-    valid = (
-        positive
-        & month.between(F.lit(1), F.lit(12))
-        & (day >= F.lit(1))
-        & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    )
-    parsed = F.when(valid, F.date_add(first_of_month, day - F.lit(1)))
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)  # NULL if there is no such day
+    parsed = F.when(v.between(F.lit(10_000_000), F.lit(99_999_999)), midnight.cast("date"))
     if on_error == "null":
         return parsed
-    label = name or "date"
-    return (
-        F.when(guarded & ~valid,
-               F.raise_error(F.concat(F.lit(f"impossible {label}: "), v.cast("string"))).cast("date"))
-        .otherwise(parsed)
-    )
+    eight_characters = v.between(F.lit(10_000_000), F.lit(99_999_999)) | v.between(F.lit(-9_999_999), F.lit(-1_000_000))
+    impossible = F.raise_error(F.concat(F.lit(f"impossible {name or 'date'}: "), v.cast("string"))).cast("date")
+    return F.coalesce(parsed, F.when(eight_characters, impossible))
 
 
 def null_outside(c: Column | str, lo, hi) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -94,3 +95,15 @@ def test_stored_report_deals_out_categories_not_products(spark):
     text = plan_text(report)
     dealt = [line for line in text.splitlines() if "hashpartitioning(customer_key" in line]
     assert dealt and not any("product_key" in line for line in dealt)
+
+
+def largest_method(df) -> int:
+    """Bytes of the largest method that Spark generates for ``df``; the JVM leaves those over 8,000 uncompiled."""
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain(mode="codegen")
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue()))
+
+
+def test_date_order_check_is_small_enough_to_be_compiled(spark, folder):
+    assert largest_method(queries.check_silver_sales_date_order(spark, folder)) < 8000
