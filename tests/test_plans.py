@@ -9,6 +9,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from strata.plans import gold, queries, reports
+from strata.plans import model as M
+from strata.sources.extracts import parse_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -107,3 +109,8 @@ def largest_method(df) -> int:
 
 def test_date_order_check_is_small_enough_to_be_compiled(spark, folder):
     assert largest_method(queries.check_silver_sales_date_order(spark, folder)) < 8000
+
+
+def test_line_parsing_is_small_enough_to_be_compiled(spark):
+    lines = spark.range(3).selectExpr("concat_ws(',', id, 'a', id) AS line")
+    assert largest_method(parse_lines(lines, M.BRONZE_SCHEMAS[M.SALES], M.TEXT_WIDTH)) < 8000
