@@ -119,10 +119,11 @@ def sales_forecast(fact: DataFrame, as_of: date, months: int = 6, years: int = 3
     too much by chance to have a season of their own. Only orders before the month of ``as_of``
     count; a category that last sold earlier than those years gets 0.
     """
+    checkpoint_dir(fact.sparkSession)
     start = as_of.replace(day=1)
     since = start.replace(year=start.year - years, day=1)
     sold = _order_month(fact.filter(F.col("order_date") < F.lit(start))).groupBy("category", "order_month").agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("sales"))
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("sales")).checkpoint()  # few rows, read twice below
     recent = F.when(F.col("order_month") >= F.lit(since), F.col("sales")).otherwise(0)
     days = F.datediff(F.lit(start), F.greatest(F.lit(since), F.min("order_month")))
     rates = sold.groupBy("category").agg((F.sum(recent) / days).alias("per_day"))

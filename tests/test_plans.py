@@ -114,3 +114,7 @@ def test_date_order_check_is_small_enough_to_be_compiled(spark, folder):
 def test_line_parsing_is_small_enough_to_be_compiled(spark):
     lines = spark.range(3).selectExpr("concat_ws(',', id, 'a', id) AS line")
     assert largest_method(parse_lines(lines, M.BRONZE_SCHEMAS[M.SALES], M.TEXT_WIDTH)) < 8000
+
+
+def test_forecast_reads_the_sales_once(spark, folder):
+    assert plan_text(queries.sales_forecast(spark, folder)).count("crm_sales_details") == 0  # only the monthly sums are left
