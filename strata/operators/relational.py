@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from strata.functions.cleanse import match_key
 
 _JOIN_KEY = "__strata_join_key"
+_JOIN_SALT = "__strata_join_salt"
 
 # Lookup tables at or below this many rows are shipped whole to every task, so the
 # big side of the join is never shuffled. Above it the join is a shuffle join, which
@@ -108,18 +109,13 @@ def _salted_join(df: DataFrame, lookup: DataFrame, left_key: Column, right_key:
         .when(is_hot, F.pmod(row_hash, F.lit(HOT_KEY_SPREAD)))
         .otherwise(F.lit(0))
     )
-    left = df.withColumn(_JOIN_KEY, F.struct(left_key.isNull().alias("missing"),
-                                              left_key.alias("key"), salt.cast("long").alias("salt")))
+    # Two plain columns, as they take less room in the shuffle than a struct.
+    left = df.withColumn(_JOIN_KEY, left_key).withColumn(_JOIN_SALT, salt.cast("int"))
     right_hot = right_key.isin(hot) if hot else F.lit(False)
     salts = F.when(right_hot, F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    right = (
-        lookup.filter(right_key.isNotNull())
-        .withColumn("__salt", F.explode(salts))
-        .withColumn(_JOIN_KEY, F.struct(F.lit(False).alias("missing"), right_key.alias("key"),
-                                        F.col("__salt").cast("long").alias("salt")))
-        .drop("__salt")
-    )
-    return left.join(right, on=_JOIN_KEY, how=how).drop(_JOIN_KEY)
+    right = (lookup.filter(right_key.isNotNull()).withColumn(_JOIN_KEY, right_key)
+             .withColumn(_JOIN_SALT, F.explode(salts)))
+    return left.join(right, on=[_JOIN_KEY, _JOIN_SALT], how=how).drop(_JOIN_KEY, _JOIN_SALT)
 
 
 def enrich(

@@ -54,10 +54,11 @@ def customers_with_erp(customers: DataFrame, demographics: DataFrame, locations:
     A customer without ERP rows keeps NULL birth date and country; an ERP id that
     repeats gives one row per combination.
     """
-    demo = demographics.select(F.col("cid").alias("demo_cid"), "bdate", "gen")
-    loc = locations.select(F.col("cid").alias("loc_cid"), "cntry")
-    joined = enrich(customers.drop("dwh_create_date"), demo, "cst_key", "demo_cid")
-    return enrich(joined, loc, "cst_key", "loc_cid")
+    number = "__customer_number"  # one column for both joins, so that customers are shuffled once
+    demo = demographics.select(match_key("cid").alias(number), F.col("cid").alias("demo_cid"), "bdate", "gen")
+    loc = locations.select(match_key("cid").alias(number), F.col("cid").alias("loc_cid"), "cntry")
+    keyed = customers.drop("dwh_create_date").withColumn(number, match_key("cst_key"))
+    return keyed.join(demo, number, "left").join(loc, number, "left").drop(number)
 
 
 def _repeats(df: DataFrame, key: str, *attributes: str) -> DataFrame:

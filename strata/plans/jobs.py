@@ -26,6 +26,7 @@ from strata.plans.keys import build_gold_with_stored_keys
 from strata.plans.warehouse import Gold, Layer, build_gold
 from strata.sources.extracts import CORRUPT_RECORD, REJECT_REASON, conform_schema, parse_lines, read_extract, reject_reason
 from strata.sources.tables import (
+    COMPRESSION,
     PART,
     Warehouse,
     point_table,
@@ -177,7 +178,7 @@ def _load_parsed(spark: SparkSession, wh: Warehouse, run: Run, name: str, parsed
     )
     seen = Observation(f"extract_{name}_{uuid.uuid4().hex[:8]}")
     (tagged.observe(seen, F.count(F.lit(1)).alias("read"), F.count(F.col(REJECT_REASON)).alias("rejected"))
-     .write.partitionBy("load_status").mode("errorifexists").parquet(version))
+     .write.partitionBy("load_status").mode("errorifexists").parquet(version, compression=COMPRESSION))
     read, rejected = int(seen.get["read"]), int(seen.get["rejected"])
     loaded_path = f"{version}/load_status=loaded"
     if read - rejected == 0:

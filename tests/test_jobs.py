@@ -183,3 +183,13 @@ def test_second_refresh_drops_no_table(spark, scratch, monkeypatch):
     jobs.publish_gold(spark, wh, run)
     assert any(q.startswith("ALTER TABLE") for q in statements)
     assert not any(q.startswith("DROP") for q in statements)
+
+
+def test_stored_tables_take_little_room(spark, scratch):
+    from pathlib import Path
+
+    from strata.sources.tables import write_version
+
+    write_version(spark.range(10), f"{scratch}/rows")
+    files = [f.name for f in Path(f"{scratch}/rows").glob("part-*")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

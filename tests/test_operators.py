@@ -204,3 +204,19 @@ def test_customer_retention_is_the_same_when_customers_are_too_many_to_broadcast
     spread = reports.customer_retention(*silver, broadcast_max_rows=0)
     wanted = {tuple(r) for r in queries.customer_retention(spark, folder).collect()}
     assert wanted and {tuple(r) for r in spread.collect()} == wanted
+
+
+def test_customers_are_shuffled_once_to_meet_both_erp_tables(spark):
+    customers = spark.createDataFrame([(1, "A1", None), (2, None, None)], "cst_id int, cst_key string, dwh_create_date timestamp")
+    demographics = spark.createDataFrame([("a1 ", None, "Male"), (None, None, "Female")], "cid string, bdate date, gen string")
+    locations = spark.createDataFrame([("A1", "France"), ("A1", "Italy")], "cid string, cntry string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = gold.customers_with_erp(customers, demographics, locations)
+        plan = joined._jdf.queryExecution().sparkPlan().toString(), joined._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.cst_id, r.gen, r.cntry) for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == [(1, "Male", "France"), (1, "Male", "Italy"), (2, None, None)]
+    assert plan[0].count("SortMergeJoin") == 2 and plan[1].count("Exchange hashpartitioning") == 3
